@@ -26,10 +26,10 @@ def parse_short_date(c) -> Column:
     ok = c.rlike("^[0-9]{2}.[0-9]{2}.[0-9]{2}$")
     text = F.concat(F.lit("20"), F.substring(c, 7, 2), F.lit("-"), F.substring(c, 4, 2), F.lit("-"),
                     F.substring(c, 1, 2))
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_dotted_date(c) -> Column:
     """Read ``yyyy.MM.dd`` text as a date; anything else gives NULL."""
     c = F.trim(F.col(c) if isinstance(c, str) else c)
-    return F.when(c.rlike("^[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy.MM.dd")))
+    return F.when(c.rlike("^[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}$"), F.try_to_date(c, "yyyy.MM.dd"))

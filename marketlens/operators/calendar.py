@@ -60,7 +60,7 @@ def normalize_dates(df: DataFrame, formats: dict[str, str]) -> DataFrame:
         if fmt == "dd?MM?yy":
             exprs[c] = parse_short_date(c)
         else:
-            exprs[c] = F.try_to_date(F.trim(F.col(c)), F.lit(fmt))
+            exprs[c] = F.try_to_date(F.trim(F.col(c)), fmt)
     return df.withColumns(exprs)
 
 
@@ -78,4 +78,4 @@ def parse_long_dates(df: DataFrame, col: str, month_names=GERMAN_MONTHS, prefix:
             .withColumn(f"{prefix}review_date",
                         F.when(F.col(f"{prefix}month") > 0,
                                F.try_to_date(F.concat_ws("-", F.col(f"{prefix}year"), F.col(f"{prefix}month"),
-                                                          F.col(f"{prefix}day")), F.lit("y-M-d")))))
+                                                          F.col(f"{prefix}day")), "y-M-d"))))
