@@ -138,3 +138,26 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
            .filter(F.col("_r") <= n).drop("_b", "_r"))
     final = Window.partitionBy(*group).orderBy(*order)
     return pre.withColumn(out, F.row_number().over(final)).filter(F.col(out) <= n)
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "rank") -> DataFrame:
+    """Number all rows 1, 2, 3 ... by ``order`` without a single-partition window.
+
+    Rows are range-partitioned and sorted (a distributed sort), cut from their
+    lineage so ids stay stable, and numbered as the partition's offset plus the
+    row's position in it.  Offsets come from one count per partition, a table
+    bounded by the partition count.  ``order`` must be a total order.
+    """
+    from marketlens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    sorted_rows = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
+    pid = F.shiftright(F.col("_mid"), 33)
+    counts = sorted_rows.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0)))
+    numbered = sorted_rows.withColumn("_pid", pid).join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+    local = F.col("_mid") - F.shiftleft(F.col("_pid"), 33)
+    return numbered.withColumn(out, (F.col("_offset") + local + 1).cast("int")).drop("_mid", "_pid", "_offset")
