@@ -37,7 +37,7 @@ def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
     return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
 
 
-def next_event_time(df: DataFrame, key: str, ts: str, bucket: Column) -> DataFrame:
+def next_event_time(df: DataFrame, key: str, ts: str, bucket: Column, tie_break: Sequence[str] = ()) -> DataFrame:
     """Add ``_next_ts``: the timestamp of the key's next event, skew-safe.
 
     A key may hold a large share of all events, so events are not ordered per
@@ -46,7 +46,7 @@ def next_event_time(df: DataFrame, key: str, ts: str, bucket: Column) -> DataFra
     key's next non-empty bucket, found on a small per-bucket summary.
     """
     b = df.withColumn("_bucket", bucket)
-    within = Window.partitionBy(key, "_bucket").orderBy(ts)
+    within = Window.partitionBy(key, "_bucket").orderBy(ts, *tie_break)
     local_next = F.lead(ts).over(within)
     b = b.withColumn("_next_local", local_next)
     summary = b.groupBy(key, "_bucket").agg(F.min(ts).alias("_first_ts"))
@@ -73,14 +73,14 @@ def duration_parts(seconds: str) -> dict[str, Column]:
 
 
 def event_durations(df: DataFrame, key: str, ts: str, value: str, end_values=(-1.0,),
-                    bucket: Column | None = None) -> DataFrame:
+                    bucket: Column | None = None, tie_break: Sequence[str] = ()) -> DataFrame:
     """Seconds from each event to the next event of its key, with ``h:m:s`` parts.
 
     Events whose value is NULL or in ``end_values`` only end the previous
     event and are dropped afterwards.  The last event has NULL duration.
     """
     bucket = utc_date(ts) if bucket is None else bucket
-    timed = next_event_time(df, key, ts, bucket)
+    timed = next_event_time(df, key, ts, bucket, tie_break)
     secs = (F.unix_micros(F.col("_next_ts")) - F.unix_micros(F.col(ts))) / 1_000_000
     out = (timed.withColumn("duration_seconds", F.floor(secs).cast("bigint")).drop("_next_ts")
            .filter(F.col(value).isNotNull() & ~F.col(value).isin(*end_values)))

@@ -25,3 +25,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), job, uuid.uuid4().hex)
+
+
+def ship_python_code() -> None:
+    """Pickle this package's functions by value when they are sent to executors.
+
+    Python functions run on executors (``mapInPandas`` and friends) then need
+    no installed copy of the package on the workers.
+    """
+    import marketlens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(marketlens)
