@@ -37,3 +37,13 @@ def ship_python_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(marketlens)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it without its lineage.
+
+    Used where a plan would otherwise re-scan its inputs many times; the
+    reliable checkpoint survives the loss of the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
