@@ -11,14 +11,14 @@ from marketlens.functions.dates import midnight_utc, utc_date
 
 
 def fill_date_gaps(df: DataFrame, keys: Sequence[str], ts: str, value: str,
-                   carry: Sequence[str] = ()) -> DataFrame:
+                   carry: Sequence[str] = (), tie_break: Sequence[str] = ()) -> DataFrame:
     """Add a midnight row with a NULL value for each day strictly between two observations.
 
     Added rows take ``carry`` columns from the earlier observation; nothing is
     added after a series' last row.  Series are expected to be pre-reduced to
     daily rows, which bounds a window partition by the number of days.
     """
-    w = Window.partitionBy(*keys).orderBy(ts)
+    w = Window.partitionBy(*keys).orderBy(ts, *tie_break)
     d1 = utc_date(ts)
     nxt = F.lead(d1).over(w)
     with_next = df.withColumn("_d1", d1).withColumn("_d2", nxt)
