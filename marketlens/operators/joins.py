@@ -87,28 +87,30 @@ def lookup_year_earlier(daily: DataFrame, keys: Sequence[str], date_col: str, me
                         history_start=None) -> DataFrame:
     """Add the values of the same keys on the same calendar day one year earlier.
 
-    ``measures`` maps a column to its output name.  Each row is also emitted a
-    year later (29 February has no counterpart) and one aggregate pairs it with
-    that day's row: a single shuffle, where a self-join would shuffle twice.
-    Earlier days before ``history_start`` are ignored.
+    ``measures`` maps a column to its output name.  Each row is emitted twice
+    by one generator -- as itself and as a year later (29 February has no
+    counterpart) -- and one aggregate pairs every day with the day a year
+    before.  That is a single pass and a single shuffle, where a self-join
+    would scan and shuffle the input twice.  Earlier days before
+    ``history_start`` are ignored.
     """
     src = list(measures)
-    current = daily.select(*keys, date_col, *[F.col(c) for c in src],
-                           *[F.lit(None).cast("double").alias(f"_ly_{c}") for c in src], F.lit(1).alias("_cur"))
-    earlier = daily
-    if history_start is not None:
-        earlier = earlier.filter(F.col(date_col) >= F.lit(history_start).cast("date"))
-    shifted = (earlier.select(*keys, year_later(date_col).alias(date_col),
-                              *[F.lit(None).cast(daily.schema[c].dataType).alias(c) for c in src],
-                              *[F.col(c).cast("double").alias(f"_ly_{c}") for c in src], F.lit(0).alias("_cur"))
-               .filter(F.col(date_col).isNotNull()))
-    both = current.unionByName(shifted)
-    out = (both.groupBy(*keys, date_col)
+    d = F.col(date_col)
+    usable = F.lit(True) if history_start is None else d >= F.lit(history_start).cast("date")
+    null = {c: F.lit(None).cast("double") for c in src}
+    as_is = F.struct(d.alias("_day"), F.lit(1).alias("_cur"),
+                     *[F.col(c).cast("double").alias(c) for c in src],
+                     *[null[c].alias(f"_ly_{c}") for c in src])
+    later = F.struct(year_later(date_col).alias("_day"), F.lit(0).alias("_cur"),
+                     *[null[c].alias(c) for c in src],
+                     *[F.when(usable, F.col(c).cast("double")).alias(f"_ly_{c}") for c in src])
+    both = daily.select(*keys, F.inline(F.array(as_is, later))).filter(F.col("_day").isNotNull())
+    out = (both.groupBy(*keys, F.col("_day").alias(date_col))
            .agg(F.max("_cur").alias("_cur"),
                 *[F.sum(c).alias(c) for c in src],
                 *[F.sum(f"_ly_{c}").alias(measures[c]) for c in src])
            .filter(F.col("_cur") == 1).drop("_cur"))
-    return out
+    return out.withColumns({c: F.col(c).cast(daily.schema[c].dataType) for c in src})
 
 
 def allocate_by_ratio(detail: DataFrame, totals: DataFrame, keys: Sequence[str],

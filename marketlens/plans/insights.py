@@ -19,13 +19,22 @@ def brand_of(df: DataFrame, hierarchy: DataFrame) -> DataFrame:
             .withColumn("brand", F.coalesce(F.col("_brand"), F.lit(UNASSIGNED_BRAND))).drop("_brand"))
 
 
-def brand_month_vs_last_year_of(merged: DataFrame, hierarchy: DataFrame, months: int = 12) -> DataFrame:
-    """Ordered and shipped revenue per brand and month, beside the same listing-days a year earlier."""
+def brand_month_vs_last_year_of(merged: DataFrame, hierarchy: DataFrame, months: int = 12,
+                                report_days: DataFrame | None = None) -> DataFrame:
+    """Ordered and shipped revenue per brand and month, beside the same listing-days a year earlier.
+
+    ``report_days`` (a ``start_date`` column) names the days whose months
+    count; by default the merged feed's own days.  Passing the raw reports'
+    dates lets the month list come from a one-column scan instead of a second
+    pass over the merged feed.
+    """
     paired = lookup_year_earlier(merged, ["asin"], "start_date",
                                  {"ordered_revenue": "ordered_revenue_ly", "shipped_revenue": "shipped_revenue_ly"})
     dated = paired.withColumns({"year": F.year("start_date"), "month": F.month("start_date")})
-    latest = flag_latest_periods(dated.select("year", "month"), ["year", "month"], months).filter(
-        F.col("last_twelve_month") == 1).select("year", "month").distinct()
+    days = (merged if report_days is None else report_days).filter(F.col("start_date").isNotNull())
+    month_list = days.select(F.year("start_date").alias("year"), F.month("start_date").alias("month")).distinct()
+    latest = flag_latest_periods(month_list, ["year", "month"], months).filter(
+        F.col("last_twelve_month") == 1).select("year", "month")
     # At most ``months`` rows: bounded, so broadcast.
     recent = dated.join(F.broadcast(latest), ["year", "month"], "left_semi")
     return (brand_of(recent, hierarchy).groupBy("brand", "year", "month")
@@ -35,7 +44,12 @@ def brand_month_vs_last_year_of(merged: DataFrame, hierarchy: DataFrame, months:
 
 def brand_month_vs_last_year(spark: SparkSession, base: str) -> DataFrame:
     """Brand revenue trend over the latest twelve months against last year."""
-    return brand_month_vs_last_year_of(retail.feed_merge(spark, base), products.listing_hierarchy(spark, base))
+    from marketlens.sources.io import load_table
+
+    days = (load_table(spark, base, "ordered_report").select("start_date")
+            .unionByName(load_table(spark, base, "shipped_report").select("start_date")))
+    return brand_month_vs_last_year_of(retail.feed_merge(spark, base), products.listing_hierarchy(spark, base),
+                                       report_days=days)
 
 
 def paid_share_of(sales: DataFrame, hierarchy: DataFrame) -> DataFrame:

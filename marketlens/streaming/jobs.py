@@ -36,7 +36,8 @@ DAILY_SCHEMA = ("asin string, data_type string, title string, year int, month in
                 "timestamp timestamp, data_value double")
 
 
-def daily_prices_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def daily_prices_stream(spark: SparkSession, folder: str, root: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Keep daily price values current as observations stream in.
 
     Groups are keyed by load day, whose midnight is the event time: the
@@ -45,7 +46,7 @@ def daily_prices_stream(spark: SparkSession, folder: str, root: str | None = Non
     current result is the maximum over all written versions.
     """
     root = _paths(spark, "stream_daily_prices", root)
-    obs = prices._read_types(stream_export(spark, folder, "price_observations")).filter(
+    obs = prices._read_types(stream_export(spark, folder, "price_observations", max_files)).filter(
         F.col("data_type") != prices.DEAL)
     load_day = F.to_timestamp(F.make_date("year", "month", "day"))
     agg = (obs.withColumn("_load", load_day).withWatermark("_load", LATE_LOAD_ALLOWANCE)
@@ -76,26 +77,33 @@ DURATION_SCHEMA = ("asin string, title string, timestamp timestamp, data_value d
                    "hours int, minutes int, seconds int, duration string")
 
 
-def deal_durations_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def deal_durations_stream(spark: SparkSession, folder: str, root: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Lightning-deal durations, updated as deal events stream in.
 
-    Each micro-batch stores its new events, then recomputes the durations of
-    the listings it touched over their stored events (a deal closes when the
-    next event arrives, in any order).  The result keeps, per listing, the
-    durations of the latest batch that touched it.
+    Each micro-batch stores its new events, then recomputes durations only
+    where they can have changed: for every listing it touched, from the stored
+    event just before its earliest new event onwards (a new event can only
+    close its predecessor).  The result keeps, per event, the version from the
+    latest batch that recomputed it.
     """
     root = _paths(spark, "stream_deal_durations", root)
     events_path = os.path.join(root, "events")
     durations_path = os.path.join(root, "durations")
-    deals = prices._read_types(stream_export(spark, folder, "price_observations")).filter(
+    deals = prices._read_types(stream_export(spark, folder, "price_observations", max_files)).filter(
         F.col("data_type") == prices.DEAL)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
         batch.distinct().write.mode("overwrite").parquet(os.path.join(events_path, f"_batch={batch_id}"))
-        stored = read_batches(batch.sparkSession, events_path, DEAL_SCHEMA).drop("_batch")
-        touched = batch.select("asin").distinct()
-        events = stored.join(touched, "asin", "left_semi")
-        prices.deal_durations_of(events).write.mode("overwrite").parquet(
+        stored = read_batches(spark_, events_path, DEAL_SCHEMA).drop("_batch")
+        first_new = batch.groupBy("asin").agg(F.min("timestamp").alias("_first_new"))
+        before = (stored.join(first_new, "asin").filter(F.col("timestamp") < F.col("_first_new"))
+                  .groupBy("asin").agg(F.max("timestamp").alias("_from")))
+        starts = first_new.join(before, "asin", "left").select(
+            "asin", F.coalesce("_from", "_first_new").alias("_from"))
+        window = stored.join(starts, "asin").filter(F.col("timestamp") >= F.col("_from")).drop("_from")
+        prices.deal_durations_of(window).write.mode("overwrite").parquet(
             os.path.join(durations_path, f"_batch={batch_id}"))
 
     query = (deals.writeStream.foreachBatch(process)
@@ -103,8 +111,9 @@ def deal_durations_stream(spark: SparkSession, folder: str, root: str | None = N
              .trigger(availableNow=True).start())
     run_to_end(query)
     durations = read_batches(spark, durations_path, DURATION_SCHEMA)
-    last = durations.groupBy("asin").agg(F.max("_batch").alias("_batch"))
-    return durations.join(last, ["asin", "_batch"], "left_semi").drop("_batch")
+    event = ["asin", "title", "timestamp", "data_value"]
+    return latest_versions(durations, event, ["duration_seconds", "hours", "minutes", "seconds", "duration"]).select(
+        *event, "duration_seconds", "hours", "minutes", "seconds", "duration")
 
 
 def stream_deal_durations(spark: SparkSession, base: str) -> DataFrame:
@@ -185,29 +194,26 @@ def review_intake_stream(spark: SparkSession, folder: str, root: str | None = No
     """One parsed row per review as scraped pages arrive; new ids are queued once.
 
     Each id keeps the copy with most likes (then greatest body), the same
-    choice as the batch review report.  A micro-batch queues the ids that no
-    earlier batch has seen.
+    choice as the batch review report.  A second query over the same stream
+    drops ids it has seen before (keyed state) and appends the rest to the
+    enrichment queue, exactly once per id.
     """
     root = _paths(spark, "stream_review_intake", root)
     changes_path = os.path.join(root, "changes")
-    queue_path = os.path.join(root, "queue")
     parsed = parse_reviews(stream_export(spark, folder, "review_pages"))
     best = (parsed.groupBy("id_review")
             .agg(F.max(F.struct("likes", "review_body", "asin", "review_date", "rating", "verified_buy"))
                  .alias("_b"))
             .select("id_review", "_b.*"))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        seen = read_batches(spark_, changes_path, REVIEW_SCHEMA).filter(F.col("_batch") < batch_id)
-        batch.write.mode("overwrite").parquet(os.path.join(changes_path, f"_batch={batch_id}"))
-        new_ids = batch.select("id_review").join(seen.select("id_review"), "id_review", "left_anti")
-        new_ids.write.mode("overwrite").parquet(os.path.join(queue_path, f"_batch={batch_id}"))
-
-    query = (best.writeStream.outputMode("update").foreachBatch(process)
-             .option("checkpointLocation", os.path.join(root, "checkpoint"))
+    rows = (best.writeStream.outputMode("update").foreachBatch(batch_writer(changes_path))
+            .option("checkpointLocation", os.path.join(root, "checkpoint"))
+            .trigger(availableNow=True).start())
+    queue = (parsed.select("id_review").dropDuplicates(["id_review"]).writeStream.format("parquet")
+             .option("path", os.path.join(root, "queue"))
+             .option("checkpointLocation", os.path.join(root, "checkpoint_queue"))
              .trigger(availableNow=True).start())
-    run_to_end(query)
+    run_to_end(rows)
+    run_to_end(queue)
     changes = read_batches(spark, changes_path, REVIEW_SCHEMA)
     cols = ["asin", "review_date", "rating", "verified_buy"]
     latest = latest_per_key(changes, ["id_review"], ["likes", "review_body", *cols], cols)

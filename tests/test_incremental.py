@@ -67,3 +67,44 @@ def test_report_intake_laws(spark, odd_dir, scratch_path):
         assert r.rows_read == r.rows_quarantined + r.repeats_dropped + r.rows_written
         typed = spark.read.parquet(os.path.join(scratch_path, "typed", r.table_name))
         assert typed.count() == typed.distinct().count() == r.rows_written
+
+
+def test_review_queue_holds_each_id_once(spark, odd_dir, scratch_path):
+    streaming.review_intake_stream(spark, odd_dir, scratch_path)
+    queue = spark.read.parquet(os.path.join(scratch_path, "queue"))
+    assert queue.count() == queue.distinct().count() == reviews.review_report(spark, odd_dir).count()
+
+
+def test_streams_over_several_out_of_order_batches(spark, odd_dir, scratch_path):
+    from marketlens.sources.io import load_table
+
+    obs = load_table(spark, odd_dir, "price_observations")
+    folder = os.path.join(scratch_path, "arrivals")
+    os.makedirs(folder)
+    # Later observations arrive first, so deals are closed by events that came earlier.
+    parts = [obs.filter(F.col("timestamp") >= "2019-06-01"),
+             obs.filter((F.col("timestamp") < "2019-06-01") & (F.col("timestamp") >= "2018-09-01")),
+             obs.filter(F.col("timestamp") < "2018-09-01")]
+    for i, part in enumerate(parts):
+        part.toPandas().to_parquet(os.path.join(folder, f"price_observations.parquet.{i}"), index=False,
+                                  coerce_timestamps="us")
+    got = streaming.deal_durations_stream(spark, folder, os.path.join(scratch_path, "deals"), max_files=1)
+    assert_same(got, prices.deal_durations(spark, odd_dir).toPandas())
+
+
+def test_daily_prices_stream_in_load_order(spark, odd_dir, scratch_path):
+    from marketlens.sources.io import load_table
+
+    obs = load_table(spark, odd_dir, "price_observations")
+    folder = os.path.join(scratch_path, "arrivals")
+    os.makedirs(folder)
+    load_day = F.make_date("year", "month", "day")
+    # Files arrive in load order; each holds rows observed up to three days before loading.
+    parts = [obs.filter(load_day < "2018-09-01"),
+             obs.filter((load_day >= "2018-09-01") & (load_day < "2019-06-01")),
+             obs.filter(load_day >= "2019-06-01")]
+    for i, part in enumerate(parts):
+        part.toPandas().to_parquet(os.path.join(folder, f"price_observations.parquet.{i}"), index=False,
+                                  coerce_timestamps="us")
+    daily = streaming.daily_prices_stream(spark, folder, os.path.join(scratch_path, "daily"), max_files=1)
+    assert_same(daily, prices.daily_prices(spark, odd_dir).toPandas())
