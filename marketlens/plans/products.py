@@ -14,6 +14,7 @@ from marketlens.functions.text import sku_key, whole_number
 from marketlens.operators.cleaning import UNASSIGNED_LABELS, owner_label
 from marketlens.operators.graph import connected_components
 from marketlens.operators.joins import latest_per_key
+from marketlens.operators.sets import apply_overrides
 from marketlens.sources.io import load_table
 
 LEVELS = range(1, 7)
@@ -65,17 +66,29 @@ def _has_owner(c: str = "zrptbown_txt"):
     return owner.isNotNull() & (owner != "") & ~F.lower(owner).isin(*EXCLUDED_OWNERS)
 
 
-def resolve_listing_hierarchy(crosswalk: DataFrame, master: DataFrame) -> DataFrame:
-    """One hierarchy and owner per listing, from its most recently changed linked SKU version."""
+def resolve_listing_hierarchy(crosswalk: DataFrame, master: DataFrame, manual: DataFrame | None = None) -> DataFrame:
+    """One hierarchy and owner per listing, from its most recently changed linked SKU version.
+
+    ``manual`` rows (hand-kept hierarchies keyed by ``asin``) replace the derived
+    row of their listing; listings without a level-3 code are left out of them
+    too.
+    """
     links = crosswalk.filter(F.col("material").isNotNull()).select("asin", "material").distinct()
     versions = _master_versions(master).filter(_has_owner())
     candidates = links.join(versions, "material")
     order = ["_changed", "_created", *HIERARCHY_CODES]
     carry = HIERARCHY_COLS + ["zrptbown_txt", "size"]
     best = latest_per_key(candidates, ["asin"], order, carry).filter(F.col("prodh3").isNotNull())
-    return best.select(
+    derived = best.select(
         "asin", *HIERARCHY_COLS, owner_label("zrptbown_txt").alias("brand_partner"),
         F.trim("size").try_cast("double").try_cast("int").alias("size"))
+    if manual is None:
+        return derived
+    hand = latest_per_key(manual.filter(F.col("prodh3").isNotNull()), ["asin"], HIERARCHY_CODES,
+                          HIERARCHY_COLS + ["brand_partner", "size"])
+    hand = hand.select("asin", *HIERARCHY_COLS, owner_label("brand_partner").alias("brand_partner"),
+                       F.col("size").try_cast("int").alias("size"))
+    return apply_overrides(derived, hand, "asin")
 
 
 def listing_hierarchy_of(listing_barcodes: DataFrame, catalog: DataFrame, material_barcodes: DataFrame,
@@ -89,8 +102,13 @@ def listing_hierarchy(spark: SparkSession, base: str) -> DataFrame:
                                 load_table(spark, base, "material_barcodes"), load_table(spark, base, "material_master"))
 
 
-def build_barcode_dimension(material_barcodes: DataFrame, master: DataFrame) -> DataFrame:
-    """One SKU and coarse hierarchy per barcode, for sales that carry only a barcode."""
+def build_barcode_dimension(material_barcodes: DataFrame, master: DataFrame,
+                            manual: DataFrame | None = None) -> DataFrame:
+    """One SKU and coarse hierarchy per barcode, for sales that carry only a barcode.
+
+    ``manual`` rows (keyed by ``eanupc``, same columns) replace derived rows of
+    their barcode.
+    """
     versions = _master_versions(master)
     latest = latest_per_key(versions, ["material"], ["_changed", "_created", *HIERARCHY_CODES],
                             HIERARCHY_COLS + ["zrptbown_txt"])
@@ -101,8 +119,12 @@ def build_barcode_dimension(material_barcodes: DataFrame, master: DataFrame) ->
     linked = linked.withColumn("_sku_num", F.col("material").try_cast("decimal(38,0)"))
     best = latest_per_key(linked, ["eanupc"], ["_sku_num", "material"], coarse + ["zrptbown_txt"])
     owner = owner_label("zrptbown_txt")
-    return best.select("eanupc", "material", *coarse,
-                       F.when(owner == "THIRD PARTY", "THIRD-PARTY").otherwise(owner).alias("brand_partner"))
+    derived = best.select("eanupc", "material", *coarse,
+                          F.when(owner == "THIRD PARTY", "THIRD-PARTY").otherwise(owner).alias("brand_partner"))
+    if manual is None:
+        return derived
+    hand = latest_per_key(manual, ["eanupc"], ["material", *coarse], [*coarse, "brand_partner"])
+    return apply_overrides(derived, hand.select(*derived.columns), "eanupc")
 
 
 def barcode_dimension(spark: SparkSession, base: str) -> DataFrame:
