@@ -27,9 +27,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], car
     share.
     """
     fields = list(order) + [c for c in carry if c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
+    best = F.expr(f"max(struct({', '.join(f'`{c}`' for c in fields)}))").alias("_best")
     out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields])
+    return out.selectExpr(*[f"`{k}`" for k in keys], "_best.*")
 
 
 def latest_attributes(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:
@@ -62,12 +62,18 @@ def merge_feeds(frames: dict[str, DataFrame], keys: Sequence[str], measures: dic
     ``in_<feed>`` flags are 1 when the feed has the key.
     """
     pref_cols = sorted({c for c, _ in prefer})
+    pref_types = {}
+    for df in frames.values():
+        for c in pref_cols:
+            if c in df.columns:
+                pref_types.setdefault(c, df.schema[c].dataType)
     parts = []
     all_measures = [m for ms in measures.values() for m in ms]
     for name, df in frames.items():
         cols = [F.col(k) for k in keys]
         cols += [F.col(m) if m in measures[name] else F.lit(None).cast("double").alias(m) for m in all_measures]
-        cols += [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in pref_cols]
+        cols += [F.col(c) if c in df.columns else F.lit(None).cast(pref_types.get(c, "string")).alias(c)
+                 for c in pref_cols]
         cols.append(F.lit(name).alias("_feed"))
         parts.append(df.select(*cols))
     union = parts[0]

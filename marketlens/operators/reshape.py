@@ -44,14 +44,15 @@ def unpivot_forecast(df: DataFrame, ids: Sequence[str], week_cols: Sequence[str]
     """Melt weekly columns into ``(week_model, model, value_model)`` rows; NULLs kept.
 
     Column names are split when the plan is built, so each output row carries
-    literals rather than a parsed name.
+    literals rather than a parsed name; the cell text is parsed once, after the
+    generator, by a single expression.
     """
-    structs = []
+    args = []
     for c in week_cols:
         week, model = split_week_column(c)
-        structs.append(F.struct(F.lit(week).alias("week_model"), F.lit(model).alias("model"),
-                                measure(c).alias("value_model")))
-    return df.select(*ids, F.inline(F.array(*structs)))
+        args.append(f"{week}, '{model}', CAST(`{c}` AS STRING)")
+    melt = f"stack({len(week_cols)}, {', '.join(args)}) AS (week_model, model, value_model)"
+    return df.selectExpr(*[f"`{c}`" for c in ids], melt).withColumn("value_model", measure("value_model"))
 
 
 # Radar axes in drawing order: label, source column, x and y of the vertex.

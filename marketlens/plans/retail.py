@@ -36,11 +36,15 @@ def ordered_rows(raw: DataFrame) -> DataFrame:
     return distinct_rows(raw.filter(F.col("start_date").isNotNull()), DAY_KEYS)
 
 
-def stage_ordered_sales(raw: DataFrame) -> DataFrame:
-    """Typed ordered sales with calendar parts, baselines and increments, one row per distinct row."""
+def stage_ordered_sales(raw: DataFrame, keep=()) -> DataFrame:
+    """Typed ordered sales with calendar parts, baselines and increments, one row per distinct row.
+
+    ``keep`` names raw attribute columns (such as ``ean``) carried through as
+    they are.
+    """
     rows = raw.filter(F.col("start_date").isNotNull()).dropDuplicates()
     typed = rows.select(
-        "asin", "start_date",
+        "asin", "start_date", *keep,
         measure("ordered_revenue").alias("ordered_revenue"),
         measure("ordered_units", "int").alias("ordered_units"),
         measure("ordered_revenue_last_year").alias("_rev_ly_pct"),
@@ -56,7 +60,7 @@ def stage_ordered_sales(raw: DataFrame) -> DataFrame:
     ])
     staged = add_calendar(staged, "start_date", ("year", "month", "day"))
     return staged.select(
-        "asin", "start_date", "year", "month", "day", "ordered_revenue", "ordered_units",
+        "asin", "start_date", *keep, "year", "month", "day", "ordered_revenue", "ordered_units",
         "ordered_revenue_last_year", "ordered_units_last_year", "ordered_revenue_prior_period",
         "ordered_units_prior_period", "ordered_revenue_inc_last_year", "ordered_units_inc_last_year",
         "ordered_revenue_inc_prior_period", "ordered_units_inc_prior_period")

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.sources.schemas import SCHEMAS, schema_of
 
@@ -19,10 +18,9 @@ def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``<base>/<name>.parquet``; declared exports get their declared schema."""
     path = os.path.join(base, f"{name}.parquet")
     if name in SCHEMAS:
-        schema = schema_of(name)
-        df = spark.read.parquet(path)
-        # Select by name so column order and types always follow the declaration.
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        # The declared schema spares the footer scan for schema inference; a column
+        # missing from a file reads as NULL.
+        return spark.read.schema(schema_of(name)).parquet(path)
     return spark.read.parquet(path)
 
 
