@@ -4,8 +4,8 @@ Uses the alternating Large-Star / Small-Star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014): every round is a
 few aggregates and joins, the number of rounds grows with the logarithm of the
 component size rather than its diameter, and no node's neighbourhood is ever
-collected into one row.  Edge sets are cut from their lineage every round, in
-the session's checkpoint folder.
+collected into one row.  Each round's edge set is written to the session's
+checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import checkpoint_root
+from marketlens.session import cut_lineage
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -47,12 +47,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     direction, repeats allowed).  Returns ``node, component``.  Node ids must
     be comparable (strings compare in code-point order).
     """
-    checkpoint_root(edges.sparkSession)
-    current = (edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-               .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-               .distinct().checkpoint())
+    current = cut_lineage(
+        edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(),
+        "components")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = cut_lineage(_small_star(_large_star(current)), "components")
         changed = (nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count())
         current = nxt
         if changed == 0:

@@ -90,7 +90,7 @@ def merge_feeds(frames: dict[str, DataFrame], keys: Sequence[str], measures: dic
 
 
 def lookup_year_earlier(daily: DataFrame, keys: Sequence[str], date_col: str, measures: dict[str, str],
-                        history_start=None) -> DataFrame:
+                        history_start=None, carry: Sequence[str] = ()) -> DataFrame:
     """Add the values of the same keys on the same calendar day one year earlier.
 
     ``measures`` maps a column to its output name.  Each row is emitted twice
@@ -98,23 +98,28 @@ def lookup_year_earlier(daily: DataFrame, keys: Sequence[str], date_col: str, me
     counterpart) -- and one aggregate pairs every day with the day a year
     before.  That is a single pass and a single shuffle, where a self-join
     would scan and shuffle the input twice.  Earlier days before
-    ``history_start`` are ignored.
+    ``history_start`` are ignored.  ``carry`` columns of a one-row-per-key input
+    pass through unchanged.
     """
     src = list(measures)
     d = F.col(date_col)
     usable = F.lit(True) if history_start is None else d >= F.lit(history_start).cast("date")
     null = {c: F.lit(None).cast("double") for c in src}
+    carry = [c for c in carry if c not in src]
     as_is = F.struct(d.alias("_day"), F.lit(1).alias("_cur"),
                      *[F.col(c).cast("double").alias(c) for c in src],
-                     *[null[c].alias(f"_ly_{c}") for c in src])
+                     *[null[c].alias(f"_ly_{c}") for c in src],
+                     *[F.col(c) for c in carry])
     later = F.struct(year_later(date_col).alias("_day"), F.lit(0).alias("_cur"),
                      *[null[c].alias(c) for c in src],
-                     *[F.when(usable, F.col(c).cast("double")).alias(f"_ly_{c}") for c in src])
+                     *[F.when(usable, F.col(c).cast("double")).alias(f"_ly_{c}") for c in src],
+                     *[F.lit(None).cast(daily.schema[c].dataType).alias(c) for c in carry])
     both = daily.select(*keys, F.inline(F.array(as_is, later))).filter(F.col("_day").isNotNull())
     out = (both.groupBy(*keys, F.col("_day").alias(date_col))
            .agg(F.max("_cur").alias("_cur"),
                 *[F.sum(c).alias(c) for c in src],
-                *[F.sum(f"_ly_{c}").alias(measures[c]) for c in src])
+                *[F.sum(f"_ly_{c}").alias(measures[c]) for c in src],
+                *[F.max(c).alias(c) for c in carry])
            .filter(F.col("_cur") == 1).drop("_cur"))
     return out.withColumns({c: F.col(c).cast(daily.schema[c].dataType) for c in src})
 

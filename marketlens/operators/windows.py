@@ -143,16 +143,15 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "rank") -> DataFrame:
     """Number all rows 1, 2, 3 ... by ``order`` without a single-partition window.
 
-    Rows are range-partitioned and sorted (a distributed sort), cut from their
-    lineage so ids stay stable, and numbered as the partition's offset plus the
+    Rows are range-partitioned and sorted (a distributed sort), written once so
+    their ids stay stable, and numbered as the partition's offset plus the
     row's position in it.  Offsets come from one count per partition, a table
     bounded by the partition count.  ``order`` must be a total order.
     """
-    from marketlens.session import checkpoint_root
+    from marketlens.session import cut_lineage
 
-    checkpoint_root(df.sparkSession)
-    sorted_rows = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
+    sorted_rows = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                              .withColumn("_mid", F.monotonically_increasing_id()), "ranking")
     pid = F.shiftright(F.col("_mid"), 33)
     counts = sorted_rows.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

@@ -39,11 +39,15 @@ def ship_python_code() -> None:
     cloudpickle.register_pickle_by_value(marketlens)
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return it without its lineage.
+def cut_lineage(df, name: str = "lineage"):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where a plan would otherwise re-scan its inputs many times; the
-    reliable checkpoint survives the loss of the executors that computed it.
+    Used where a plan would otherwise re-run its inputs many times.  The table
+    is computed once (an RDD checkpoint would compute it twice), is columnar
+    for the reads that follow, and survives the loss of the executors that
+    computed it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(scratch_dir(spark, name), "data")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
