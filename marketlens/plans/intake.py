@@ -61,7 +61,7 @@ def report_intake_of(spark: SparkSession, base: str, out_root: str, reports=REPO
 def report_intake(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Intake of the three daily retail reports; counts per table."""
     if out_root is None:
-        from marketlens.session import scratch_dir
+        from marketlens.session import job_dir
 
-        out_root = scratch_dir(spark, "report_intake")
+        out_root = job_dir(spark, "report_intake", base)
     return report_intake_of(spark, base, out_root)

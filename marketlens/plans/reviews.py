@@ -172,13 +172,13 @@ def enrich_reviews(report: DataFrame, state_path: str, scorer=lexicon_scorer) ->
 def review_enrichment(spark: SparkSession, base: str, state_path: str | None = None) -> DataFrame:
     """Incremental review enrichment into an append-only state table.
 
-    Without ``state_path`` the state lives in a fresh folder under the
-    session's checkpoint folder.
+    Without ``state_path`` the state lives in a folder kept for this source
+    under the session's checkpoint folder, so a rerun resumes from it.
     """
     if state_path is None:
-        from marketlens.session import scratch_dir
+        from marketlens.session import job_dir
 
-        state_path = os.path.join(scratch_dir(spark, "review_enrichment"), "state")
+        state_path = os.path.join(job_dir(spark, "review_enrichment", base), "state")
     return enrich_reviews(review_report(spark, base), state_path)
 
 
@@ -223,7 +223,7 @@ def rating_predictions(report: DataFrame, model_path: str | None = None) -> Data
 def review_rating_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Held-out star-rating predictions of a model trained on review wording."""
     if model_path is None:
-        from marketlens.session import scratch_dir
+        from marketlens.session import job_dir
 
-        model_path = os.path.join(scratch_dir(spark, "review_rating_model"), "model")
+        model_path = os.path.join(job_dir(spark, "review_rating_model", base), "model")
     return rating_predictions(review_report(spark, base), model_path)

@@ -51,3 +51,14 @@ def cut_lineage(df, name: str = "lineage"):
     path = os.path.join(scratch_dir(spark, name), "data")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder for ``job``'s state over one source folder, under the checkpoint root.
+
+    Reruns over the same source find their earlier state there.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), job, digest)

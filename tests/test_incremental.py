@@ -108,3 +108,10 @@ def test_daily_prices_stream_in_load_order(spark, odd_dir, scratch_path):
                                   coerce_timestamps="us")
     daily = streaming.daily_prices_stream(spark, folder, os.path.join(scratch_path, "daily"), max_files=1)
     assert_same(daily, prices.daily_prices(spark, odd_dir).toPandas())
+
+
+def test_enrichment_job_resumes_its_state(spark, odd_dir):
+    first = reviews.review_enrichment(spark, odd_dir).collect()
+    second = reviews.review_enrichment(spark, odd_dir).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    assert len({r.id_review for r in second}) == len(second)
