@@ -279,6 +279,11 @@ def budget_pacing(spark: SparkSession, base: str) -> DataFrame:
     return budget_pacing_of(campaign_days(spark, base))
 
 
+def exact_sum(c):
+    """Sum of a double column computed in decimal arithmetic, returned as a double."""
+    return F.sum(F.col(c).cast("decimal(38,10)")).cast("double")
+
+
 def normalized_keyword(c="keyword"):
     """Keyword text as compared: trimmed, single-spaced, lower-case."""
     return F.lower(collapse_spaces(c))
@@ -287,8 +292,10 @@ def normalized_keyword(c="keyword"):
 def keyword_efficiency_of(keyword_days: DataFrame) -> DataFrame:
     """Keywords ranked by return on ad spend across all campaigns."""
     rows = keyword_days.distinct().withColumn("keyword", normalized_keyword())
+    # Money is summed as decimals: the totals, and so the ranking, cannot depend on
+    # the order in which partitions are added up.
     agg = (rows.groupBy("keyword", "match_type")
-           .agg(F.sum("cost_of_campaign").alias("cost"), F.sum("marketing_campaign_revenue").alias("revenue"),
+           .agg(exact_sum("cost_of_campaign").alias("cost"), exact_sum("marketing_campaign_revenue").alias("revenue"),
                 F.sum("clicks").alias("clicks"), F.sum("marketing_campaign_orders").alias("orders")))
     agg = agg.withColumn("roas", F.when(F.col("cost") != 0, F.col("revenue") / F.col("cost")))
     ranked = global_row_number(agg, [F.col("roas").desc_nulls_last(), F.col("keyword").asc_nulls_first(),

@@ -448,11 +448,16 @@ def ordered_volumes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_listings_of(raw: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` best-selling listings of each month by ordered revenue."""
+    """The ``n`` best-selling listings of each month by ordered revenue.
+
+    Revenue is summed in decimal arithmetic, so ties and ranks never depend on
+    the order in which partial sums meet.
+    """
     rows = ordered_rows(raw)
     monthly = (rows.select("asin", F.year("start_date").alias("year"), F.month("start_date").alias("month"),
                            measure("ordered_revenue").alias("ordered_revenue"))
-               .groupBy("asin", "year", "month").agg(F.sum("ordered_revenue").alias("ordered_revenue"))
+               .groupBy("asin", "year", "month")
+               .agg(F.sum(F.col("ordered_revenue").cast("decimal(38,10)")).cast("double").alias("ordered_revenue"))
                .filter(F.col("ordered_revenue").isNotNull()))
     ranked = top_n_per_group(monthly, ["year", "month"], [F.col("ordered_revenue").desc(), F.col("asin").asc()],
                              n, spread_key="asin")
