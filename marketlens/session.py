@@ -15,10 +15,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     must name storage every executor can reach; it is never invented here.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        # A folder named on the context (SparkContext.setCheckpointDir) serves too.
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for lineage cuts")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
