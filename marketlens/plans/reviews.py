@@ -191,7 +191,7 @@ def rating_text():
                                       F.coalesce("review_body", F.lit("")))))
 
 
-def train_rating_model(train: DataFrame, num_features: int = 1 << 16):
+def train_rating_model(train: DataFrame, num_features: int = 1 << 14):
     """Fit a TF-IDF + multinomial logistic regression pipeline on star ratings."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -201,7 +201,7 @@ def train_rating_model(train: DataFrame, num_features: int = 1 << 16):
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="[^a-zäöüß]+", toLowercase=True),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
         IDF(inputCol="_tf", outputCol="_features", minDocFreq=1),
-        LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial", maxIter=100,
+        LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial", maxIter=30,
                            regParam=0.01, elasticNetParam=0.0),
     ])
     return pipeline.fit(train.withColumn("_text", rating_text()).withColumn("_label", F.col("rating").cast("double")))
