@@ -94,3 +94,37 @@ def test_rating_model_balanced_accuracy(spark, sf001):
     actual, guess = pred.rating.map(cls), pred.predicted_rating.map(cls)
     recalls = [((guess == k) & (actual == k)).sum() / max((actual == k).sum(), 1) for k in range(3)]
     assert sum(recalls) / 3 >= 0.6
+
+
+def test_price_quantiles_within_rank_bounds(spark, sf001):
+    import math
+
+    approx = {(r.asin, r.year, r.month): r for r in prices.price_quantiles_monthly(spark, sf001).collect()}
+    dense = prices.dense_price_series(spark, sf001).filter(
+        (F.col("data_type") == "MARKETPLACE") & F.col("data_value").isNotNull() & (F.col("data_value") != -1))
+    groups = {}
+    for r in dense.select("asin", "year", "month", "data_value").collect():
+        groups.setdefault((r.asin, r.year, r.month), []).append(r.data_value)
+    assert set(groups) == set(approx)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert approx[key].days == n
+        slack = max(1, math.floor(0.01 * n))
+        for q, got in ((0.5, approx[key].p50), (0.9, approx[key].p90)):
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(rk - exact) for rk in ranks) <= slack
+
+
+def test_reviewer_reach_within_bounds(spark, sf001):
+    from marketlens.sources.io import load_table
+
+    approx = reviews.approx_reviewer_reach(spark, sf001)
+    report = reviews.review_report(spark, sf001).filter(F.col("review_date").isNotNull())
+    pages = load_table(spark, sf001, "review_pages").filter(F.col("author_url").isNotNull())
+    exact = (report.join(pages.select("id_review", "author_url").distinct(), "id_review")
+             .groupBy("asin", "year").agg(F.countDistinct("author_url").alias("exact")))
+    joined = approx.join(exact, ["asin", "year"])
+    assert joined.count() == approx.count()
+    assert joined.filter(F.abs(F.col("reviewers") - F.col("exact")) > 0.1 * F.col("exact")).count() == 0
