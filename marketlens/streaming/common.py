@@ -6,7 +6,6 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators.joins import latest_per_key
 from marketlens.sources.schemas import schema_of
@@ -55,11 +54,3 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def drop_ts(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)

@@ -1,7 +1,6 @@
 """Golden cases on built rows: sourcing last-year actuals, geocoding, partition independence."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.plans import advertising, geography, retail, sales
 from tests.rows import d, export_frame

@@ -1,7 +1,6 @@
 """Measure text, NULL spellings, calendar parts and pack sizes on built rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.functions.text import measure, sku_key, whole_number
 from marketlens.operators.calendar import add_calendar, parse_long_dates

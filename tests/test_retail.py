@@ -1,7 +1,6 @@
 """Baselines, merges and year-earlier lookups on built rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.operators.joins import lookup_year_earlier
 from marketlens.plans import retail
