@@ -15,20 +15,23 @@ def fill_date_gaps(df: DataFrame, keys: Sequence[str], ts: str, value: str,
     """Add a midnight row with a NULL value for each day strictly between two observations.
 
     Added rows take ``carry`` columns from the earlier observation; nothing is
-    added after a series' last row.  Series are expected to be pre-reduced to
-    daily rows, which bounds a window partition by the number of days.
+    added after a series' last row.  Each row and the gap days after it come
+    out of one generator, so the input is read once.  Series are expected to
+    be pre-reduced to daily rows, which bounds a window partition by the
+    number of days.
     """
     w = Window.partitionBy(*keys).orderBy(ts, *tie_break)
     d1 = utc_date(ts)
-    nxt = F.lead(d1).over(w)
-    with_next = df.withColumn("_d1", d1).withColumn("_d2", nxt)
-    gap = F.datediff("_d2", "_d1")
-    added = (with_next.filter(gap > 1)
-             .select(*keys, *carry,
-                     F.explode(F.sequence(F.date_add("_d1", 1), F.date_sub("_d2", 1))).alias("_day"))
-             .select(*keys, *carry, midnight_utc("_day").alias(ts), F.lit(None).cast("double").alias(value)))
-    original = df.select(*keys, *carry, ts, value)
-    return original.unionByName(added)
+    df = df.withColumn("_d2", F.lead(d1).over(w))
+    d2 = F.col("_d2")
+    value_type = df.schema[value].dataType
+    itself = F.array(F.struct(F.col(ts).alias("_ts"), F.col(value).alias("_v")))
+    gap_days = F.sequence(F.date_add(d1, 1), F.date_sub(d2, 1))
+    gaps = F.transform(gap_days, lambda day: F.struct(midnight_utc(day).alias("_ts"),
+                                                       F.lit(None).cast(value_type).alias("_v")))
+    rows = F.when(F.datediff(d2, d1) > 1, F.concat(itself, gaps)).otherwise(itself)
+    out = df.select(*keys, *carry, F.inline(rows))
+    return out.withColumnsRenamed({"_ts": ts, "_v": value})
 
 
 def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
