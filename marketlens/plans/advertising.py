@@ -194,20 +194,35 @@ def campaign_radar(spark: SparkSession, base: str) -> DataFrame:
     return radar_of(campaign_days(spark, base))
 
 
+def set_fingerprint(df: DataFrame, keys, col: str, prefix: str) -> DataFrame:
+    """An order-independent fingerprint of each group's set of distinct non-NULL values.
+
+    The count and two independent 64/32-bit hash sums (added as decimals, so
+    exact and free of overflow) identify the set without collecting it: a
+    group of any size is reduced by partial aggregation.
+    """
+    values = df.select(*keys, col).filter(F.col(col).isNotNull()).distinct()
+    return values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(f"{prefix}_n"),
+        F.sum(F.xxhash64(col).cast("decimal(38,0)")).alias(f"{prefix}_h1"),
+        F.sum(F.hash(col).cast("decimal(38,0)")).alias(f"{prefix}_h2"))
+
+
 def scenarios_of(days: DataFrame, keyword_days: DataFrame, product_days: DataFrame) -> DataFrame:
     """Number each campaign's runs of unchanged configuration.
 
     A configuration is the day's keyword set, advertised title set and total
-    bid.  Sets are compared as sorted arrays and bids summed as decimals, so
-    the numbering is exact and never depends on partitioning.
+    bid.  Sets are compared by fingerprint and bids summed as decimals, so the
+    numbering never depends on partitioning and no set is ever collected.
     """
     keys = ["campaign_name", "start_date"]
-    kw = (keyword_days.distinct().groupBy(*keys)
-          .agg(F.sort_array(F.collect_set("keyword")).alias("_keywords"),
-               F.sum(F.col("keyword_bid").cast("decimal(30,6)")).alias("_bid")))
-    titles = product_days.groupBy(*keys).agg(F.sort_array(F.collect_set("product_title")).alias("_titles"))
-    qualifying = days.select(*keys).distinct().join(kw, keys).join(titles, keys)
-    numbered = number_runs(qualifying, "campaign_name", "start_date", ["_keywords", "_titles", "_bid"])
+    rows = keyword_days.distinct()
+    bids = rows.groupBy(*keys).agg(F.sum(F.col("keyword_bid").cast("decimal(30,6)")).alias("_bid"))
+    kw = set_fingerprint(rows, keys, "keyword", "_kw")
+    titles = set_fingerprint(product_days, keys, "product_title", "_ti")
+    qualifying = days.select(*keys).distinct().join(bids, keys).join(kw, keys).join(titles, keys)
+    fingerprint = ["_kw_n", "_kw_h1", "_kw_h2", "_ti_n", "_ti_h1", "_ti_h2"]
+    numbered = number_runs(qualifying, "campaign_name", "start_date", fingerprint + ["_bid"])
     return numbered.select("campaign_name", "start_date", "scenario")
 
 
