@@ -137,26 +137,35 @@ def lexicon_scorer(text: pd.Series) -> pd.DataFrame:
     return out
 
 
+def _literal_map(pairs: dict):
+    return F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
+
+
 def sentiment_of(report: DataFrame) -> DataFrame:
-    """Sentiment score, magnitude and English gloss per review, computed in Spark.
+    """Sentiment score, magnitude and English gloss per review, computed row by row in Spark.
 
-    Words are exploded with their position, matched against the lexicon and
-    glossary (fixed-size tables, broadcast) and reassembled per review.
+    The body's words are looked up in the lexicon and glossary (fixed-size
+    literal maps) with higher-order array functions, so each review is scored
+    where it is read: no shuffle and no regrouping of words.  A review without
+    words gets NULL scores and gloss.
     """
-    spark = report.sparkSession
-    lex = spark.createDataFrame(list(SENTIMENT_WORDS.items()), "word string, polarity double")
-    glo = spark.createDataFrame(list(GLOSSARY.items()), "word string, english string")
-    words = report.select("id_review", F.posexplode(F.regexp_extract_all(F.lower("review_body"),
-                                                                          F.lit("([a-zäöüß]+)"), 1)).alias(
-        "pos", "word"))
-    tagged = words.join(F.broadcast(lex), "word", "left").join(F.broadcast(glo), "word", "left")
-    per_review = (tagged.groupBy("id_review")
-                  .agg(F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("score"),
-                       F.coalesce(F.sum(F.abs("polarity")), F.lit(0.0)).alias("magnitude"),
-                       F.array_join(F.transform(F.array_sort(F.collect_list(
-                           F.struct("pos", F.coalesce("english", "word").alias("w")))), lambda s: s["w"]),
-                           " ").alias("translation")))
-    return report.select("id_review", "asin").join(per_review, "id_review", "inner")
+    words = F.regexp_extract_all(F.lower(F.coalesce("review_body", F.lit(""))), F.lit("([a-zäöüß]+)"), 1)
+    lexicon = _literal_map(SENTIMENT_WORDS)
+    glossary = _literal_map(GLOSSARY)
+    polarities = F.filter(F.transform("_words", lambda w: F.try_element_at(lexicon, w)), lambda p: p.isNotNull())
+    total = F.aggregate("_pol", F.lit(0.0), lambda acc, p: acc + p)
+    magnitude = F.aggregate("_pol", F.lit(0.0), lambda acc, p: acc + F.abs(p))
+    has_words = F.size("_words") > 0
+    scored = (report.select("id_review", "asin", words.alias("_words"))
+              .withColumn("_pol", polarities)
+              .select("id_review", "asin",
+                      F.when(has_words, F.when(F.size("_pol") > 0, total / F.size("_pol")).otherwise(F.lit(0.0)))
+                      .alias("score"),
+                      F.when(has_words, magnitude).alias("magnitude"),
+                      F.when(has_words, F.array_join(
+                          F.transform("_words", lambda w: F.coalesce(F.try_element_at(glossary, w), w)), " "))
+                      .alias("translation")))
+    return scored
 
 
 def review_sentiment(spark: SparkSession, base: str) -> DataFrame:

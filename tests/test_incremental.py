@@ -115,3 +115,18 @@ def test_enrichment_job_resumes_its_state(spark, odd_dir):
     second = reviews.review_enrichment(spark, odd_dir).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     assert len({r.id_review for r in second}) == len(second)
+
+
+def test_spark_sentiment_matches_batch_scorer(spark, sf001):
+    report = reviews.review_report(spark, sf001)
+    spark_rows = {r.id_review: r for r in reviews.sentiment_of(report).collect()}
+    pdf = report.select("id_review", "review_body").toPandas()
+    expected = reviews.lexicon_scorer(pdf["review_body"])
+    assert len(spark_rows) == len(pdf)
+    for rid, (score, magnitude, translation) in zip(pdf["id_review"], expected.itertuples(index=False)):
+        got = spark_rows[rid]
+        if translation is None:
+            assert got.translation is None and got.score is None
+        else:
+            assert got.translation == translation
+            assert abs(got.score - score) < 1e-9 and abs(got.magnitude - magnitude) < 1e-9
