@@ -229,10 +229,18 @@ def rating_predictions(report: DataFrame, model_path: str | None = None) -> Data
                          .alias("predicted_rating"))
 
 
-def review_rating_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
-    """Held-out star-rating predictions of a model trained on review wording."""
-    if model_path is None:
+def review_rating_model(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out star-rating predictions of a model trained on review wording.
+
+    The fitted pipeline is stored in ``<out_dir>/model`` and the predictions in
+    ``<out_dir>/predictions`` (both replaced on every run); the result is read
+    from the stored predictions.
+    """
+    if out_dir is None:
         from marketlens.session import job_dir
 
-        model_path = os.path.join(job_dir(spark, "review_rating_model", base), "model")
-    return rating_predictions(review_report(spark, base), model_path)
+        out_dir = job_dir(spark, "review_rating_model", base)
+    predictions = rating_predictions(review_report(spark, base), os.path.join(out_dir, "model"))
+    path = os.path.join(out_dir, "predictions")
+    predictions.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
