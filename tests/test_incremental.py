@@ -70,7 +70,9 @@ def test_report_intake_laws(spark, odd_dir, scratch_path):
 
 
 def test_review_queue_holds_each_id_once(spark, odd_dir, scratch_path):
-    streaming.review_intake_stream(spark, odd_dir, scratch_path)
+    first = streaming.review_intake_stream(spark, odd_dir, scratch_path).toPandas()
+    again = streaming.review_intake_stream(spark, odd_dir, scratch_path)
+    assert_same(again, first)
     queue = spark.read.parquet(os.path.join(scratch_path, "queue"))
     assert queue.count() == queue.distinct().count() == reviews.review_report(spark, odd_dir).count()
 
