@@ -98,3 +98,30 @@ def test_connected_components_brute_force(spark):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
                                spark.createDataFrame(edges, "src string, dst string"))
     assert {r.node: r.component for r in got.collect()} == expect
+
+
+def test_event_durations_match_brute_force_with_a_hot_listing(spark):
+    import pandas as pd
+
+    from marketlens.operators.windows import event_durations
+
+    rnd = random.Random(5)
+    base = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(600):
+        key = "HOT" if i % 3 else f"K{i % 7}"
+        when = base + dt.timedelta(seconds=rnd.randint(0, 40 * 86400))
+        value = rnd.choice([None, -1.0, 5.0, 6.0, 7.0])
+        rows.append((key, when, value))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v double").repartition(5)
+    got = sorted((r.k, r.ts, r.duration_seconds) for r in event_durations(df, "k", "ts", "v").collect())
+    pdf = pd.DataFrame(rows, columns=["k", "ts", "v"]).sort_values(["k", "ts"], kind="stable")
+    pdf["next"] = pdf.groupby("k")["ts"].shift(-1)
+    expect = []
+    for r in pdf.itertuples(index=False):
+        if r.v is None or pd.isna(r.v) or r.v == -1.0:
+            continue
+        secs = None if pd.isna(r.next) else int((r.next - r.ts).total_seconds() // 1)
+        expect.append((r.k, r.ts.to_pydatetime().replace(tzinfo=None), secs))
+    norm = sorted((k, t.replace(tzinfo=None) if t.tzinfo else t, s) for k, t, s in got)
+    assert norm == sorted(expect)
