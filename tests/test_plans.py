@@ -28,3 +28,15 @@ def test_windows_are_partitioned(spark, sf001):
         for line in text.split("\n"):
             if "Window [" in line:
                 assert "windowspecdefinition(asin" in line or "windowspecdefinition(year" in line, line
+
+
+def test_single_pass_designs_scan_their_input_once(spark, sf001):
+    for df in (retail.ordered_last_year(spark, sf001), prices.dense_price_series(spark, sf001),
+               retail.ordered_sales(spark, sf001)):
+        text = plan_text(df)
+        assert text.count("FileScan") == 1, text
+
+
+def test_dedupe_and_daily_sum_share_one_shuffle(spark, sf001):
+    text = plan_text(retail.ordered_last_year(spark, sf001))
+    assert text.count("Exchange hashpartitioning") <= 2
