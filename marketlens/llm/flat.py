@@ -88,20 +88,20 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, value: np.ndarray = VALUE) -> np.ndarray:
-    """One hash for each word; the spaces after a word do not count."""
+def hash_words(data: np.ndarray, starts: np.ndarray, value: np.ndarray = VALUE, skip: np.ndarray = IS_SPACE) -> np.ndarray:
+    """One hash for each piece that begins at a start; bytes in ``skip``, such as the spaces after a word, do not count."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     data = data[starts[0]:]
     begin = starts - starts[0]
     lengths = np.diff(np.append(begin, len(data)))
     place = np.arange(len(data)) - np.repeat(begin, lengths)
-    terms = np.where(IS_SPACE, np.uint64(0), value)[data] * powers(int(BASE), int(lengths.max()))[place]
+    terms = np.where(skip, np.uint64(0), value)[data] * powers(int(BASE), int(lengths.max()))[place]
     return mix(np.add.reduceat(terms, begin))
 
 
-def hash_shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``size`` words, and the document of each.
+def hash_shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words, the document of each and its first word.
 
     A document with fewer words has one run, its whole sequence; one without words has none.
     """
@@ -115,7 +115,7 @@ def hash_shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.
         inside = place + k < end
         total[inside] += words[place[inside] + k] * factor[k]
     keep = (place + size <= end) | ((place == np.repeat(bounds[:-1], counts)) & (end - place < size))
-    return mix(total[keep]), doc[keep]
+    return mix(total[keep]), doc[keep], place[keep]
 
 
 def as_table(schema: pa.Schema, *columns) -> pa.RecordBatch:

@@ -40,7 +40,7 @@ def _sets(batch: pa.RecordBatch, size: int) -> np.ndarray:
     """Distinct shingles of each document, as one sorted array with the document in the upper bits."""
     data, offsets = flat.flatten(batch.column("text"))
     starts, _, bounds = flat.find_words(data, offsets)
-    shingles, doc = flat.hash_shingles(flat.hash_words(data, starts, flat.VALUE_LOWER), bounds, size)
+    shingles, doc, _ = flat.hash_shingles(flat.hash_words(data, starts, flat.VALUE_LOWER), bounds, size)
     packed = np.sort((doc.astype(np.uint64) << np.uint64(BITS)) | (shingles & LOW))
     return packed[np.append(True, packed[1:] != packed[:-1])] if len(packed) else packed
 
