@@ -270,7 +270,7 @@ def _cut(length: int):
                 else:
                     left = bytes(text)
                     spans.append(0)
-                kept.append(left)
+                kept.append(left if texts[i].is_valid else None)
                 removed.append(len(text) - len(left))
                 digest.append(hashlib.sha256(left).hexdigest())
             yield pa.RecordBatch.from_arrays(
@@ -286,7 +286,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Texts are UTF-8
     bytes and matches stay within a document.  All occurrences go, the first
     included; overlapping ones too; all are judged on the input.  Returns one row for each
-    input row: ``doc_id``, ``kept_bytes`` (what is left), ``n_bytes``, ``n_removed``,
+    input row: ``doc_id``, ``kept_bytes`` (what is left; null for a null text), ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed runs) and ``kept_sha256``.  Null and empty texts have 0
     bytes, texts shorter than ``length`` stay whole.  ``doc_id`` must be unique where not
     null; rows without one are left as they are and are not compared.
@@ -306,4 +306,4 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     cut = docs.join(found, "doc", "left").select("doc", "text", "runs").mapInArrow(
         _cut(length), "doc long, kept_bytes binary, n_removed long, n_spans long, kept_sha256 string")
     return cut.select(F.col("doc").alias("doc_id"), "kept_bytes",
-                      (F.octet_length("kept_bytes") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+                      (F.coalesce(F.octet_length("kept_bytes"), F.lit(0)) + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
