@@ -40,6 +40,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("src") != F.col("dst")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and hash sum, equal for equal edge sets."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
@@ -51,11 +56,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(),
         "components")
+    seen = _fingerprint(current)
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(current)), "components")
-        changed = (nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count())
+        before, seen = seen, _fingerprint(nxt)
         current = nxt
-        if changed == 0:
+        if seen == before:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
