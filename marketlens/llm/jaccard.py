@@ -17,6 +17,8 @@ and only links leave a block.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,8 @@ LOW = np.uint64((1 << BITS) - 1)
 LEVEL = 1.34
 #: Sets below this size index all their shingles alone.
 SMALL_SET = 18
+#: Steps in which set sizes are told apart between one size and the largest similar one.
+SIZE_STEPS = 4
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> np.ndarray:
@@ -133,8 +137,8 @@ def _index(size: int, similarity: float, frequent: np.ndarray, buckets: int, mos
     """Pack every document's index entries by bucket; equal sets in a task are indexed once."""
 
     def send(held):
-        keys, nodes = (np.concatenate(x) for x in zip(*held))
-        return pack(bucket_of(keys, buckets), entry=keys.astype(np.uint32), node=nodes)
+        keys, nodes, steps = (np.concatenate(x) for x in zip(*held))
+        return pack(bucket_of(keys, buckets), entry=keys.astype(np.uint32), node=nodes, step=steps)
 
     def run(batches):
         seen, held, n = np.zeros(0, np.uint64), [], 0
@@ -145,9 +149,10 @@ def _index(size: int, similarity: float, frequent: np.ndarray, buckets: int, mos
             first[np.unique(nodes, return_index=True)[1]] = True
             first &= ~np.isin(nodes, seen) & (counts > 0)
             seen = np.concatenate([seen, nodes[first]])
+            steps = np.minimum(np.log(np.maximum(counts, 1)) / math.log(1 / similarity) * SIZE_STEPS, 255).astype(np.uint8)
             packed = packed[first[(packed >> np.uint64(BITS)).astype(np.int64)]]
             keys, docs = signatures(packed, np.where(first, counts, 0), frequent, similarity)
-            held.append((keys, nodes[docs]))
+            held.append((keys, nodes[docs], steps[docs]))
             n += len(keys)
             if n > most:
                 yield send(held)
@@ -159,13 +164,16 @@ def _index(size: int, similarity: float, frequent: np.ndarray, buckets: int, mos
 
 
 def _lists(table: pa.Table) -> pa.Table:
-    """Lists of the index with two nodes or more, each once: its key, size and members."""
-    entry, node = unpack(table, "entry", np.uint32), unpack(table, "node", np.uint64)
-    order = np.lexsort((node, entry))
-    entry, node = entry[order], node[order]
+    """Lists of the index with two nodes or more, each once: its key, size and members.
+
+    A list is cut where its members' set sizes leave a gap that no similar pair can span.
+    """
+    entry, node, step = unpack(table, "entry", np.uint32), unpack(table, "node", np.uint64), unpack(table, "step", np.uint8)
+    order = np.lexsort((node, step, entry))
+    entry, node, step = entry[order], node[order], step[order].astype(np.int64)
     keep = np.append(True, (entry[1:] != entry[:-1]) | (node[1:] != node[:-1]))
-    entry, node = entry[keep], node[keep]
-    start = np.flatnonzero(np.append(True, entry[1:] != entry[:-1]))
+    entry, node, step = entry[keep], node[keep], step[keep]
+    start = np.flatnonzero(np.append(True, (entry[1:] != entry[:-1]) | (np.diff(step) > SIZE_STEPS + 1)))
     sizes = np.diff(np.append(start, len(entry)))
     members = flat.mix(np.add.reduceat(flat.mix(node), start) + sizes.astype(np.uint64))
     _, once = np.unique(members, return_index=True)
@@ -183,11 +191,12 @@ def _node_sets(size: int):
     def run(batches):
         for batch in flat.slices(batches):
             packed = _sets(batch, size)
-            counts = np.bincount((packed >> np.uint64(BITS)).astype(np.int64), minlength=batch.num_rows)
+            counts, nodes = _set_keys(packed, batch.num_rows)
             offsets = np.append(0, np.cumsum(counts) * 8).astype(np.int32)
             sets = pa.Array.from_buffers(pa.binary(), batch.num_rows,
                                          [None, pa.py_buffer(offsets), pa.py_buffer(packed & LOW)])
-            yield pa.RecordBatch.from_arrays([batch.column("node"), sets], schema=schema)
+            own = nodes.view(np.int64) == batch.column("node").to_numpy()  # another text may have the same doc_id
+            yield pa.RecordBatch.from_arrays([batch.column("node"), sets], schema=schema).filter(pa.array(own))
 
     return run
 
@@ -269,7 +278,7 @@ def _compare(similarity: float):
 
 
 def jaccard_components(docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5,
-                       most_frequent: int = 500_000) -> DataFrame:
+                       most_frequent: int = 1_000_000) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``similarity`` on word shingles.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns one
@@ -289,18 +298,17 @@ def jaccard_components(docs: DataFrame, similarity: float = 0.75, shingle_words:
                           "jaccard_profile")
     sets = profile.filter("node is not null").select("doc_id", "n_shingles", "node")
     top = (profile.filter("shared is not null").groupBy("shared").agg(F.sum("n_shingles").alias("n"))
-           .filter("n >= 16").orderBy(F.desc("n"), "shared").limit(most_frequent).select("shared").toArrow())
+           .orderBy(F.desc("n"), "shared").limit(most_frequent).select("shared").toArrow())
     frequent = np.sort(top.column(0).to_numpy().astype(np.uint64))
 
     # Texts that cannot be told apart by their sets are one node; nodes without shingles stay out.
     lists = cut_lineage(
-        docs.select("text").mapInArrow(_index(shingle_words, similarity, frequent, buckets), packed_schema(["entry", "node"]))
+        docs.select("text").mapInArrow(_index(shingle_words, similarity, frequent, buckets), packed_schema(["entry", "node", "step"]))
         .groupBy("bucket").applyInArrow(_lists, "list long, members long, node long").distinct(), "jaccard_lists")
     involved = lists.select("node").distinct()
     reps = sets.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(reps.join(involved, "node", "left_semi"), "doc_id")
-    shingles = cut_lineage(texts.select("node", "text").mapInArrow(_node_sets(shingle_words), "node long, shingles binary")
-                           .dropDuplicates(["node"]), "jaccard_sets")
+    shingles = cut_lineage(texts.select("node", "text").mapInArrow(_node_sets(shingle_words), "node long, shingles binary"), "jaccard_sets")
 
     # Lists are gathered under the member that the most lists name: in a group of near copies, the text that the
     # others were made from.  First each cluster links its members to that hub, one comparison a member.
