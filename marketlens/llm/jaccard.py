@@ -6,8 +6,8 @@ slightly longer prefix of its shingles, taken in one global order, must meet the
 partner's prefix.  Rare shingles come first in that order and are indexed alone.
 Frequent ones would give long lists, so they are dealt into small groups and
 indexed as pairs within a group; the prefix is extended to make up for the
-combinations that one differing shingle destroys.  Candidates are then verified
-on their whole shingle sets.
+combinations that one differing shingle destroys.  Small bitmaps rule out most
+chance candidates; the others are verified on their whole shingle sets.
 
 Equal sets are one node, and a group of near copies first links to the text that its
 lists have in common, so large groups cost one comparison a member.  Members that
@@ -58,20 +58,54 @@ def _set_keys(packed: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
     return counts, np.where(counts > 0, keys, np.uint64(0))
 
 
+def _bitmaps(packed: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """For each set a bitmap of at least four bits a shingle, which marks where its shingles fall.
+
+    Lengths are powers of two, so a longer bitmap folds onto a shorter one.
+    """
+    sizes = np.where(counts > 0, 2 ** np.ceil(np.log2(np.maximum(counts, 2) * 4)).astype(np.int64), 0)
+    ends = np.append(0, np.cumsum(sizes))
+    doc = (packed >> np.uint64(BITS)).astype(np.int64)
+    bits = np.zeros(ends[-1], np.uint8)
+    bits[ends[doc] + (packed & (sizes[doc].astype(np.uint64) - np.uint64(1))).astype(np.int64)] = 1
+    return pa.Array.from_buffers(pa.binary(), len(counts), [
+        None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(np.packbits(bits))])
+
+
+def _may_be_similar(similarity: float):
+    """Drop pairs whose bitmaps prove too many shingles of one set missing from the other."""
+
+    def run(batches):
+        for batch in batches:
+            keep = np.ones(batch.num_rows, bool)
+            a, b, a_size, b_size = (batch.column(c) for c in ("a_bits", "b_bits", "a_size", "b_size"))
+            for i, (m, n) in enumerate(zip(a_size.to_pylist(), b_size.to_pylist())):
+                x, y = np.frombuffer(a[i].as_buffer(), np.uint8), np.frombuffer(b[i].as_buffer(), np.uint8)
+                width = min(len(x), len(y))
+                x, y = (np.bitwise_or.reduce(z.reshape(-1, width), axis=0) for z in (x, y))
+                only_a, only_b = int(np.bitwise_count(x & ~y).sum()), int(np.bitwise_count(y & ~x).sum())
+                shared = min(m - only_a, n - only_b)
+                keep[i] = shared >= similarity * (m + n - shared) - 1e-9
+            yield batch.select(["hub", "node"]).filter(pa.array(keep))
+
+    return run
+
+
 def _profile(size: int):
-    """Per document its set's size and fingerprint; per slice the shingles that several documents share."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("shared", pa.int64())])
+    """Per document its set's size, fingerprint and bitmap; per slice the shingles that several documents share."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bits", pa.binary()),
+                        ("shared", pa.int64())])
 
     def run(batches):
         for batch in flat.slices(batches):
             packed = _sets(batch, size)
             counts, keys = _set_keys(packed, batch.num_rows)
             nothing = pa.nulls(batch.num_rows, pa.int64())
-            yield flat.as_table(schema, batch.column("doc_id"), counts, keys.view(np.int64), nothing)
+            yield flat.as_table(schema, batch.column("doc_id"), counts, keys.view(np.int64), _bitmaps(packed, counts), nothing)
             found, times = np.unique(packed & LOW, return_counts=True)
             found, times = found[times > 1], times[times > 1]
             nothing = pa.nulls(len(found), pa.int64())
-            yield flat.as_table(schema, nothing, times, nothing, found.astype(np.int64))
+            yield flat.as_table(schema, nothing, times, nothing, pa.nulls(len(found), pa.binary()), found.astype(np.int64))
 
     return run
 
@@ -294,7 +328,7 @@ def jaccard_components(docs: DataFrame, similarity: float = 0.75, shingle_words:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     buckets = bucket_count(docs)
-    profile = cut_lineage(docs.mapInArrow(_profile(shingle_words), "doc_id long, n_shingles long, node long, shared long"),
+    profile = cut_lineage(docs.mapInArrow(_profile(shingle_words), "doc_id long, n_shingles long, node long, bits binary, shared long"),
                           "jaccard_profile")
     sets = profile.filter("node is not null").select("doc_id", "n_shingles", "node")
     top = (profile.filter("shared is not null").groupBy("shared").agg(F.sum("n_shingles").alias("n"))
@@ -305,19 +339,30 @@ def jaccard_components(docs: DataFrame, similarity: float = 0.75, shingle_words:
     lists = cut_lineage(
         docs.select("text").mapInArrow(_index(shingle_words, similarity, frequent, buckets), packed_schema(["entry", "node", "step"]))
         .groupBy("bucket").applyInArrow(_lists, "list long, members long, node long").distinct(), "jaccard_lists")
-    involved = lists.select("node").distinct()
-    reps = sets.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(reps.join(involved, "node", "left_semi"), "doc_id")
-    shingles = cut_lineage(texts.select("node", "text").mapInArrow(_node_sets(shingle_words), "node long, shingles binary"), "jaccard_sets")
-
     # Lists are gathered under the member that the most lists name: in a group of near copies, the text that the
-    # others were made from.  First each cluster links its members to that hub, one comparison a member.
+    # others were made from.  Each cluster first links its members to that hub, one comparison a member.
+    involved = lists.select("node").distinct()
     degree = lists.groupBy("node").agg(F.struct(F.count("*").alias("lists"), "node").alias("degree"))
     hubs = lists.join(degree, "node").groupBy("list").agg(F.max("degree").getField("node").alias("hub"))
     clusters = cut_lineage(lists.join(hubs, "list").select("hub", "node").distinct(), "jaccard_clusters")
+    marks = (profile.filter("n_shingles > 0 and node is not null").join(involved, "node", "left_semi")
+             .groupBy("node").agg(F.first("n_shingles").alias("b_size"), F.first("bits").alias("b_bits")))
+    pairs = cut_lineage(
+        clusters.filter("node != hub").join(marks, "node")
+        .join(marks.selectExpr("node as hub", "b_size as a_size", "b_bits as a_bits"), "hub")
+        .mapInArrow(_may_be_similar(similarity), "hub long, node long"), "jaccard_pairs")
+
+    # Whole sets are read for those pairs, and for clusters that leave members to compare with each other.
+    several = clusters.groupBy("hub").agg(F.count("*").alias("n")).filter("n > 2")
+    needed = (pairs.select("node").union(pairs.select("hub")).union(clusters.join(several, "hub", "left_semi").select("node"))
+              .distinct())
+    reps = sets.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    texts = docs.join(reps.join(needed, "node", "left_semi"), "doc_id")
+    shingles = cut_lineage(texts.select("node", "text").mapInArrow(_node_sets(shingle_words), "node long, shingles binary"),
+                           "jaccard_sets")
     a = shingles.select(F.col("node").alias("hub"), F.col("shingles").alias("a_set"))
-    pairs = clusters.filter("node != hub").join(a, "hub").join(shingles.withColumnRenamed("shingles", "b_set"), "node")
-    links = cut_lineage(pairs.select(F.col("hub").alias("src"), F.col("node").alias("dst"), "a_set", "b_set")
+    links = cut_lineage(pairs.join(a, "hub").join(shingles.withColumnRenamed("shingles", "b_set"), "node")
+                        .select(F.col("hub").alias("src"), F.col("node").alias("dst"), "a_set", "b_set")
                         .mapInArrow(_verify(similarity), "src long, dst long"), "jaccard_links")
     groups = connected_components(involved, links)
     # Members outside a cluster's largest component then meet the rest of it, block by block.
