@@ -255,8 +255,8 @@ def _verify(similarity: float):
     return run
 
 
-def _blocks(members: DataFrame, shingles: DataFrame, buckets: int, block: int = 128) -> DataFrame:
-    """Deal the comparisons that a cluster still needs into blocks of ``block`` by ``block`` members."""
+def _blocks(members: DataFrame, details: DataFrame, buckets: int, block: int = 128) -> DataFrame:
+    """Deal the comparisons that a cluster still needs into blocks of ``block`` by ``block`` members, with their details."""
     parts = members.groupBy("hub", "component").agg(F.count("*").alias("n"))
     parts = (parts.groupBy("hub").agg(F.sum("n").alias("all"), F.max("n").alias("most"),
                                       F.max_by("component", F.struct("n", "component")).alias("largest"))
@@ -269,10 +269,34 @@ def _blocks(members: DataFrame, shingles: DataFrame, buckets: int, block: int =
         mine, theirs = F.pmod(F.xxhash64("node"), own), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
         rows = rows.withColumn("theirs", theirs).withColumn("mine", mine)
         pair = ("mine", "theirs") if here else ("theirs", "mine")
-        return rows.select(F.xxhash64("hub", *pair).alias("task"), F.lit(here).alias("here"), "node", "component")
+        return rows.select(F.xxhash64("hub", *pair).alias("task"), F.lit(here).alias("here"), "hub", "node", "component")
 
     rows = dealt(members.filter("component != largest"), True).unionByName(dealt(members, False))
-    return rows.join(shingles, "node").withColumn("bucket", F.pmod("task", F.lit(buckets)))
+    return rows.join(details, "node").withColumn("bucket", F.pmod("task", F.lit(buckets)))
+
+
+def _possible(similarity: float):
+    """Members of each block that, by the bitmaps, may be similar to one on the other side."""
+
+    def run(table: pa.Table) -> pa.Table:
+        task, here, node, hub, size = (table.column(c).to_numpy() for c in ("task", "here", "node", "hub", "size"))
+        data, offsets = flat.flatten(table.column("bits"))
+        order = np.argsort(task, kind="stable")
+        found = [np.zeros(0, np.int64)]
+        for rows in np.split(order, np.flatnonzero(np.diff(task[order])) + 1):
+            width = int((offsets[rows + 1] - offsets[rows]).min())
+            bits = np.stack([np.unpackbits(np.bitwise_or.reduce(data[offsets[r]:offsets[r + 1]].reshape(-1, width), axis=0))
+                             for r in rows]).astype(np.float32)
+            a, b = rows[here[rows]], rows[~here[rows]]
+            x, y = bits[here[rows]], bits[~here[rows]]
+            both = x @ y.T
+            most = np.minimum(size[a][:, None] - x.sum(axis=1)[:, None] + both, size[b][None] - y.sum(axis=1)[None] + both)
+            near = (most >= similarity * (size[a][:, None] + size[b][None] - most) - 1e-3) & (node[a][:, None] != node[b][None])
+            found += [a[near.any(axis=1)], b[near.any(axis=0)]]
+        rows = np.unique(np.concatenate(found))
+        return pa.table({"hub": hub[rows], "node": node[rows]})
+
+    return run
 
 
 def _compare(similarity: float):
@@ -352,10 +376,13 @@ def jaccard_components(docs: DataFrame, similarity: float = 0.75, shingle_words:
         .join(marks.selectExpr("node as hub", "b_size as a_size", "b_bits as a_bits"), "hub")
         .mapInArrow(_may_be_similar(similarity), "hub long, node long"), "jaccard_pairs")
 
-    # Whole sets are read for those pairs, and for clusters that leave members to compare with each other.
-    several = clusters.groupBy("hub").agg(F.count("*").alias("n")).filter("n > 2")
-    needed = (pairs.select("node").union(pairs.select("hub")).union(clusters.join(several, "hub", "left_semi").select("node"))
-              .distinct())
+    # Other members of a cluster may be similar to each other.
+    apart = clusters.filter("node != hub").withColumn("component", F.col("node"))
+    others = cut_lineage(_blocks(apart, marks.selectExpr("node", "b_size as size", "b_bits as bits"), buckets)
+                         .groupBy("bucket").applyInArrow(_possible(similarity), "hub long, node long").distinct(), "jaccard_others")
+
+    # Whole sets are read only for what the bitmaps leave.
+    needed = pairs.select("node").union(pairs.select("hub")).union(others.select("node")).distinct()
     reps = sets.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(reps.join(needed, "node", "left_semi"), "doc_id")
     shingles = cut_lineage(texts.select("node", "text").mapInArrow(_node_sets(shingle_words), "node long, shingles binary"),
@@ -366,7 +393,7 @@ def jaccard_components(docs: DataFrame, similarity: float = 0.75, shingle_words:
                         .mapInArrow(_verify(similarity), "src long, dst long"), "jaccard_links")
     groups = connected_components(involved, links)
     # Members outside a cluster's largest component then meet the rest of it, block by block.
-    more = cut_lineage(_blocks(clusters.filter("node != hub").join(groups, "node"), shingles, buckets)
+    more = cut_lineage(_blocks(others.join(groups, "node"), shingles, buckets)
                        .groupBy("bucket").applyInArrow(_compare(similarity), "src long, dst long"), "jaccard_links")
     if more.head(1):
         groups = connected_components(involved, links.unionByName(more))

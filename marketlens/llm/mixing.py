@@ -34,7 +34,7 @@ def cycle_schedule(weights: DataFrame, slots: int) -> DataFrame:
     step = (f"(a, t) -> transform(array({pick}), p -> struct("
             "transform(a.done, (d, i) -> if(i = p, d + 1, d)) as done, concat(a.plan, array(p)) as plan))[0]")
     start = "struct(transform(all, s -> 0) as done, cast(array() as array<int>) as plan)"
-    plan = (sources.withColumn("cycle", F.expr(f"aggregate(sequence(0, {slots - 1}), {start}, {step})"))
+    plan = (sources.filter("size(all) > 0").withColumn("cycle", F.expr(f"aggregate(sequence(0, {slots - 1}), {start}, {step})"))
             .selectExpr("all", "cycle.done as done", "posexplode(cycle.plan) as (slot, i)"))
     return plan.selectExpr("all[i].source as source", "row_number() over (partition by i order by slot) - 1 as turn",
                            "cast(slot as long) as slot", "cast(done[i] as long) as share")

@@ -121,7 +121,8 @@ def _ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``pieces``, the piece ids of each whole ``text``, to ``docs``.
 
-    An existing column of this name is replaced; all others stay.  Null stays null; the empty text has no pieces.
+    An existing column of this name is replaced; all others stay.  Null stays null; the empty text has no pieces.  The
+    white-space mark itself, where a text holds it, is coded as a space and so comes back as one.
     """
     docs = docs.drop("pieces")
     schema = StructType([*docs.schema.fields, StructField("pieces", ArrayType(IntegerType()))])
