@@ -66,12 +66,12 @@ def similarities(words: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray,
         if len(new):
             self_kernel[new] = subsequence_kernel(words[new], words[new])
         own = subsequence_kernel(landmark[None, :size], landmark[None, :size])[0]
-        # An inflected word is longer than its stem, so its beginning is compared, as long as the stem or longer.
+        # An inflected word is longer than its stem, so beginnings as long as the stem, or with one inserted character, count too.
         best = value / np.sqrt(self_kernel[rows] * own)
-        stem = np.where(np.arange(REACH) < size, words[rows], 0).astype(np.uint8)
-        stem_value = subsequence_kernel(stem, np.broadcast_to(landmark[:size], (len(rows), size)))
-        stem_own = subsequence_kernel(stem, stem)
-        best = np.maximum(best, stem_value / np.sqrt(np.maximum(stem_own, 1e-12) * own))
+        for length in (size, size + 1):
+            stem = np.where(np.arange(REACH) < length, words[rows], 0).astype(np.uint8)
+            stem_value = subsequence_kernel(stem, np.broadcast_to(landmark[:size], (len(rows), size)))
+            best = np.maximum(best, stem_value / np.sqrt(np.maximum(subsequence_kernel(stem, stem), 1e-12) * own))
         near = best >= FLOOR
         found.append((rows[near], np.full(int(near.sum()), k), best[near]))
     return tuple(np.concatenate(x) for x in zip(*found))
