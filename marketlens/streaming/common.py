@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.joins import latest_per_key
@@ -14,13 +15,13 @@ from marketlens.sources.schemas import schema_of
 def stream_export(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """An append-only stream of the ``<name>.parquet`` files arriving in ``folder``.
 
-    Files are read under the export's declared schema.
+    Each may be a single file or a table stored as a folder.  They are read under
+    the export's declared schema.
     """
-    reader = (spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}.parquet*")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(schema_of(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}.parquet*")
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
@@ -39,9 +40,12 @@ def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | N
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All micro-batch folders written by :func:`batch_writer`, with ``_batch``."""
-    if not os.path.isdir(path) and not path.startswith(("s3", "gs", "abfs", "hdfs", "dbfs")):
-        return spark.createDataFrame([], f"{schema}, _batch int")
-    return spark.read.schema(f"{schema}, _batch int").parquet(path)
+    try:
+        return spark.read.schema(f"{schema}, _batch int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.createDataFrame([], f"{schema}, _batch int")
 
 
 def latest_versions(changes: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
