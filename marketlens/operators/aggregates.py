@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,19 +35,22 @@ def collapse_daily(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
     return df.groupBy(*keys).agg(*[fns[aggregate.get(m, "sum")](m).alias(m) for m in measures])
 
 
-def first_active_week(df: DataFrame, key: str, date_col: str, signal: str, year: int,
+def first_active_week(df: DataFrame, key: str, date_col: str, signal: str | Sequence[str], year: int,
                       none_active: int = 55) -> DataFrame:
     """Each key's first ISO week of ``year`` whose summed signal is non-NULL and non-zero.
 
+    Several signals are summed per week each and then added; a week in which
+    one of them is NULL throughout is not active.
     ``df`` holds one row per key and day.  Returns ``key, start_week,
     masked_days`` (days of the year in weeks before ``start_week``); keys with
     no active week get ``none_active``.  Weeks are at most 53 per key, so the
     per-key window runs on a small pre-aggregated frame.
     """
     d = F.col(date_col)
+    total = reduce(add, [F.sum(s) for s in ([signal] if isinstance(signal, str) else signal)])
     weekly = (df.filter(F.year(d) == year)
               .groupBy(key, F.weekofyear(d).alias("_week"))
-              .agg(F.sum(signal).alias("_signal"), F.count_distinct(d).alias("_days")))
+              .agg(total.alias("_signal"), F.count_distinct(d).alias("_days")))
     per_key = Window.partitionBy(key)
     active = F.when(F.col("_signal").isNotNull() & (F.col("_signal") != 0), F.col("_week"))
     return (weekly.withColumn("start_week", F.coalesce(F.min(active).over(per_key), F.lit(none_active)))

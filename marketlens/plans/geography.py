@@ -57,7 +57,7 @@ def estimate_regional_orders(geo: DataFrame, national: DataFrame, barcode_dim: D
 
     Regional shipped values are scaled by the listing-day's national ordered to
     shipped ratio (units rounded).  City coordinates are the mean over the
-    bucket's geocoded rows; the bucket table is bounded by the bucket list, so
+    bucket's distinct coordinates, however many sales each has; the bucket table is bounded by the bucket list, so
     it is broadcast.
     """
     bucketed = bucket_places(geo)
@@ -72,7 +72,7 @@ def estimate_regional_orders(geo: DataFrame, national: DataFrame, barcode_dim: D
         ("ordered_revenue_estimated", "shipped_revenue", "_nat_ordered_revenue", "_nat_shipped_revenue", False),
         ("ordered_units_estimated", "shipped_units", "_nat_ordered_units", "_nat_shipped_units", True),
     ]).drop("_nat_ordered_revenue", "_nat_ordered_units", "_nat_shipped_revenue", "_nat_shipped_units")
-    cities = (bucketed.groupBy("city_bucket")
+    cities = (bucketed.select("city_bucket", "latitude", "longitude").distinct().groupBy("city_bucket")
               .agg(F.avg("latitude").alias("latitude_city"), F.avg("longitude").alias("longitude_city")))
     est = est.join(F.broadcast(cities), "city_bucket", "left")
     dim = barcode_dim.select(F.col("eanupc").alias("ean"), *[f"prodh{i}_description" for i in range(1, 5)],

@@ -126,8 +126,11 @@ def catalog_attributes(catalog: DataFrame) -> DataFrame:
     return latest_per_key(catalog, ["asin"], ["ean", "product_title"], ["ean", "product_title", "parent_asin"])
 
 
-def stage_shipped_sales(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Typed shipped sales, one row per listing-day, with catalog attributes and baselines."""
+def stage_shipped_sales(raw: DataFrame, catalog: DataFrame, keep=()) -> DataFrame:
+    """Typed shipped sales, one row per listing-day, with catalog attributes and baselines.
+
+    ``keep`` names reported changes (such as ``_rev_ly_pct``) that are kept beside the baselines.
+    """
     daily = collapse_shipped(raw).withColumnsRenamed({
         "shipped_revenue_last_year": "_rev_ly_pct", "shipped_units_last_year": "_units_ly_pct",
         "shipped_revenue_priod_period": "_rev_pp_pct", "shipped_units_priod_period": "_units_pp_pct"})
@@ -143,7 +146,7 @@ def stage_shipped_sales(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         "asin", "start_date", "year", "month", "day", "ean", "parent_asin", "product_title",
         "shipped_revenue", "shipped_units", "ordered_units", "customer_returns", "free_replacements",
         "shipped_revenue_last_year", "shipped_units_last_year", "shipped_revenue_prior_period",
-        "shipped_units_prior_period", "shipped_revenue_inc_last_year", "shipped_units_inc_last_year")
+        "shipped_units_prior_period", "shipped_revenue_inc_last_year", "shipped_units_inc_last_year", *keep)
 
 
 def shipped_sales(spark: SparkSession, base: str) -> DataFrame:

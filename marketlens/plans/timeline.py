@@ -40,25 +40,33 @@ def listing_metric_stack(spark: SparkSession, base: str) -> DataFrame:
     return metric_stack_of(retail.inventory_report(spark, base), retail.shipped_sales(spark, base))
 
 
-def product_timeline(spark: SparkSession, base: str, as_of="2019-12-31") -> DataFrame:
+def timeline_of(history: DataFrame, inventory: DataFrame, last_year: DataFrame, returns: DataFrame,
+                marketing: DataFrame, hierarchy: DataFrame, as_of="2019-12-31") -> DataFrame:
     """Price, sales, stock, return and marketing rows per listing under ``type_info``.
 
-    ``graph`` rows are the daily price history, ``data_year`` the daily sales
-    and stock stack plus yearly returns, ``marketing`` the monthly paid
-    advertising.  Each row carries the listing's hierarchy, labelled where
-    missing.
+    ``graph`` rows are the daily prices, sales, last year's sales and stock,
+    ``data_year`` the returns and replacements of a year, ``marketing`` the
+    monthly paid advertising; all from the year before ``as_of`` on.  Each row
+    carries the listing's hierarchy, labelled where missing.  Listings of an
+    owner marked as deleted are left out.
     """
-    history = prices.price_history(spark, base, as_of)
-    stack = listing_metric_stack(spark, base)
-    stack = stack.withColumns({"year": F.year("start_date"), "month": F.month("start_date")})
-    stack = stack.filter(F.col("year") >= F.year(F.lit(as_of).cast("date")) - 1)
-    returns = yearly_returns(spark, base)
-    marketing = advertising.monthly_marketing(spark, base)
-    stacked = union_tagged({"graph": history, "data_year": stack.unionByName(returns, allowMissingColumns=True),
-                            "marketing": marketing}, "type_info")
-    hierarchy = products.listing_hierarchy(spark, base).select(
-        "asin", *[f"prodh{i}_description" for i in range(1, 7)], "brand_partner")
-    joined = stacked.drop("product_title").join(hierarchy, "asin", "left")
-    joined = fill_unassigned(joined, owner_col=None)
-    return joined.withColumn("brand_partner", F.coalesce("brand_partner", F.lit("UNASSIGNED")))
+    first = F.year(F.lit(as_of).cast("date")) - 1
+    days = ["asin", "start_date"]
+    sales = stack_metrics(inventory, days, [("ORDERED_REVENUE", "ordered_revenue", "ordered_units"),
+                                            ("AVAILABLE INVENTORY", "available_inventory", None)])
+    earlier = stack_metrics(last_year, days, [("ORDERED_REVENUE_LY", "revenue_year_earlier", "units_year_earlier")])
+    daily = sales.unionByName(earlier).withColumns({"year": F.year("start_date"), "month": F.month("start_date")})
+    yearly = stack_metrics(returns, ["asin", "year"], [("CUSTOMER RETURN", "customer_returns", None),
+                                                       ("FREE REPLACEMENTS", "free_replacements", None)])
+    stacked = union_tagged({"graph": history.unionByName(daily, allowMissingColumns=True), "data_year": yearly,
+                            "marketing": marketing.drop("product_title")}, "type_info").filter(F.col("year") >= first)
+    joined = stacked.join(hierarchy.select("asin", *[f"prodh{i}_description" for i in range(1, 7)], "brand_partner"),
+                          "asin", "left")
+    return fill_unassigned(joined, owner_col="brand_partner")
+
 
+def product_timeline(spark: SparkSession, base: str, as_of="2019-12-31") -> DataFrame:
+    """The product dashboard's timeline of every listing."""
+    return timeline_of(prices.price_history(spark, base, as_of), retail.inventory_report(spark, base),
+                       retail.ordered_last_year(spark, base), yearly_returns(spark, base),
+                       advertising.monthly_marketing(spark, base), products.listing_hierarchy(spark, base), as_of)

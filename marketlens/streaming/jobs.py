@@ -20,10 +20,6 @@ from marketlens.session import scratch_dir
 from marketlens.sources.schemas import schema_of
 from marketlens.streaming.common import batch_writer, latest_versions, read_batches, run_to_end, stream_export
 
-# Observations may be loaded up to three days after their timestamp; state of a
-# load day is kept one day longer than that before it is dropped.
-LATE_LOAD_ALLOWANCE = "4 days"
-
 
 def _paths(spark: SparkSession, job: str, root: str | None) -> str:
     return root or scratch_dir(spark, job)
@@ -40,28 +36,24 @@ def daily_prices_stream(spark: SparkSession, folder: str, root: str | None = Non
                         max_files: int | None = None) -> DataFrame:
     """Keep daily price values current as observations stream in.
 
-    Groups are keyed by load day, whose midnight is the event time: the
-    watermark lets a group's state go once no row can still arrive for it.
-    Every micro-batch writes the groups it changed; values are maxima, so the
-    current result is the maximum over all written versions.
+    Every micro-batch writes its own maxima; the current result is the maximum
+    over all batches.  So rows may arrive in any order and no state is kept.
     """
     root = _paths(spark, "stream_daily_prices", root)
     obs = prices._read_types(stream_export(spark, folder, "price_observations", max_files)).filter(
         F.col("data_type") != prices.DEAL)
-    load_day = F.to_timestamp(F.make_date("year", "month", "day"))
-    agg = (obs.withColumn("_load", load_day).withWatermark("_load", LATE_LOAD_ALLOWANCE)
-           .groupBy(*DAILY_KEYS, "_load")
-           .agg(F.max("timestamp").alias("timestamp"), F.max("data_value").alias("data_value"))
-           .drop("_load"))
-    query = (agg.writeStream.outputMode("update")
-             .foreachBatch(batch_writer(os.path.join(root, "changes")))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(*DAILY_KEYS)
+                .agg(F.max("timestamp").alias("timestamp"), F.max("data_value").alias("data_value"))
+                .select(*DAILY_KEYS, "timestamp", "data_value"))
+
+    query = (obs.writeStream
+             .foreachBatch(batch_writer(os.path.join(root, "changes"), lambda batch, _: latest(batch)))
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start())
     run_to_end(query)
-    changes = read_batches(spark, os.path.join(root, "changes"), DAILY_SCHEMA)
-    return (changes.groupBy(*DAILY_KEYS)
-            .agg(F.max("timestamp").alias("timestamp"), F.max("data_value").alias("data_value"))
-            .select(*DAILY_KEYS, "timestamp", "data_value"))
+    return latest(read_batches(spark, os.path.join(root, "changes"), DAILY_SCHEMA))
 
 
 def stream_daily_prices(spark: SparkSession, base: str) -> DataFrame:

@@ -94,17 +94,17 @@ def test_streams_over_several_out_of_order_batches(spark, odd_dir, scratch_path)
     assert_same(got, prices.deal_durations(spark, odd_dir).toPandas())
 
 
-def test_daily_prices_stream_in_load_order(spark, odd_dir, scratch_path):
+def test_daily_prices_stream_newest_first(spark, odd_dir, scratch_path):
     from marketlens.sources.io import load_table
 
     obs = load_table(spark, odd_dir, "price_observations")
     folder = os.path.join(scratch_path, "arrivals")
     os.makedirs(folder)
     load_day = F.make_date("year", "month", "day")
-    # Files arrive in load order; each holds rows observed up to three days before loading.
-    parts = [obs.filter(load_day < "2018-09-01"),
+    # The latest loads arrive first.
+    parts = [obs.filter(load_day >= "2019-06-01"),
              obs.filter((load_day >= "2018-09-01") & (load_day < "2019-06-01")),
-             obs.filter(load_day >= "2019-06-01")]
+             obs.filter(load_day < "2018-09-01")]
     for i, part in enumerate(parts):
         part.toPandas().to_parquet(os.path.join(folder, f"price_observations.parquet.{i}"), index=False,
                                   coerce_timestamps="us")
