@@ -45,12 +45,17 @@ def rule_quality(spark: SparkSession, folder: str) -> DataFrame:
                          failed.alias("base_failed"), (~failed & (F.col("good") >= 0.5)).alias("kept"), "good")
 
 
-def graded_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected grade of every text: 0 poor, 1 well written but toxic, 2 good; kept if poor is the less likely."""
+def graded_quality(spark: SparkSession, folder: str, sample_rows: int = 8_000) -> DataFrame:
+    """Expected grade of every text: 0 poor, 1 well written but toxic, 2 good; kept if poor is the less likely.
+
+    The model learns from at most ``sample_rows`` labels, chosen by a hash before any text is read.
+    """
     docs = load_table(spark, folder, "documents").select("doc_id", "text")
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
     rated = load_table(spark, folder, "labels").filter(~hash_is(5, 0)).select("doc_id", grade.alias("grade"))
-    graded = quality_classifier.grade_texts(docs, quality_classifier.train_grades(docs.join(rated, "doc_id")))
+    rated = rated.filter("grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample_rows)
+    model = quality_classifier.train_grades(docs.join(F.broadcast(rated), "doc_id"), sample_rows)
+    graded = quality_classifier.grade_texts(docs, model)
     poor_unlikely = F.coalesce(F.try_element_at("above", F.lit(1)) >= 0.5, F.lit(True))
     return graded.select("doc_id", hash_is(5, 0).alias("held_out"), "expected_grade",
                          F.try_element_at("above", F.lit(2)).alias("p_good"), poor_unlikely.alias("kept"))
