@@ -4,8 +4,9 @@ Proportionate-fair scheduling: a source of weight w (weights sum to 1) must have
 j-th block in the window from floor((j - 1) / w) to ceil(j / w).  Serving, in every slot, the
 released block with the earliest deadline keeps each source within less than one block of
 its share.  A single SQL aggregate works out one cycle of the schedule, which is about as long
-as the corpus has blocks; where sources last longer, the cycle repeats.  Everything else is joins
-and aggregates on the documents.
+as the corpus has blocks; where sources last longer, the cycle repeats.  Sources too light for
+blocks of their own, of which there may be any number, share one place in the schedule and are
+spread over its blocks by weight.  Everything else is joins and aggregates on the documents.
 """
 
 from __future__ import annotations
@@ -19,15 +20,13 @@ from marketlens.session import cut_lineage
 def cycle_schedule(weights: DataFrame, slots: int) -> DataFrame:
     """Earliest-deadline-first order of one cycle: ``source``, ``turn`` (which of its blocks, from 0), ``slot``, ``share``.
 
-    ``weights`` has ``source`` and a positive ``weight``, one row each, fewer than ``slots``.  ``share`` is the
-    number of slots that the source has in the cycle, one at least.
+    ``weights`` has ``source`` and ``weight``, one row each, none with less than the total weight divided by
+    ``slots``.  ``share`` is the number of slots that the source has in the cycle, one at least.
     """
     sources = weights.agg(F.array_sort(F.collect_list(F.struct("source", F.col("weight").cast("double").alias("weight")))).alias("all"))
-    # Weights as shares of one slot; none so small that a cycle could pass without its source.
-    for _ in range(2):
-        total = F.aggregate("all", F.lit(0.0), lambda a, x: a + x["weight"])
-        sources = sources.withColumn("total", total).withColumn("all", F.transform("all", lambda x: F.struct(
-            x["source"].alias("source"), F.greatest(x["weight"] / F.col("total"), F.lit(1.0 / slots)).alias("weight"))))
+    # Weights as shares of one slot.
+    sources = (sources.withColumn("total", F.aggregate("all", F.lit(0.0), lambda a, x: a + x["weight"]))
+               .withColumn("all", F.transform("all", lambda x: F.struct(x["source"].alias("source"), (x["weight"] / F.col("total")).alias("weight")))))
     # Released blocks come first, then the earliest deadline, then the source's place.
     pick = ("array_min(transform(all, (s, i) -> struct(floor(a.done[i] / s.weight + 1e-9) > t as early, "
             "ceil((a.done[i] + 1) / s.weight - 1e-9) as deadline, i as i))).i")
@@ -50,13 +49,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame, slots: int = 5000, part: in
     """Give every document its place in a mix of sources with target weights.
 
     ``docs`` has ``doc_id`` and ``source``; ``weights`` has ``source`` and a positive ``weight``, one row for
-    each source, fewer than ``slots`` in all; sources without one get the least weight given.  A block is the
-    corpus's rows divided by ``slots``.  Returns ``docs``
+    each source; sources without one get the least weight given, and none counts as less than one row of the
+    corpus.  A block is the corpus's rows divided by ``slots``.  Returns ``docs``
     with ``slot`` (the block's turn in the mix) and ``position`` (long, unique; order by it to read the mix);
     existing columns of these names are replaced.  No row is dropped or repeated: once a source is
     used up its slots stay empty, and the others keep their proportions.  A null source counts as a
     source named by the empty text.  Equal rows get neighbouring places in an arbitrary order.
 
+    Sources with less than ten slots' weight share slots.  Each keeps its own pace there, from a start
+    that a hash of its name sets, and so stays within a block and a document of its weight.
     Documents of a source are numbered in parts of about ``part`` rows, so a source that holds
     much of the corpus is spread over many tasks.
     """
@@ -64,27 +65,40 @@ def mix_sources(docs: DataFrame, weights: DataFrame, slots: int = 5000, part: in
     sizes = docs.groupBy("_source").agg(F.count("*").alias("n"))
     weights = weights.select(F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"), "weight").filter("weight > 0")
     least = weights.agg(F.min("weight").alias("least"))
-    known = (sizes.join(weights, "_source", "left").crossJoin(F.broadcast(least))  # one row
-             .select(F.col("_source").alias("source"), F.coalesce("weight", "least", F.lit(1.0)).alias("weight")))
-    plan = cut_lineage(cycle_schedule(known, slots), "mix_cycle")
+    known = cut_lineage(sizes.join(weights, "_source", "left").crossJoin(F.broadcast(least))  # one row
+                        .select("_source", "n", F.coalesce("weight", "least", F.lit(1.0)).cast("double").alias("weight")), "mix_weights")
+    rows, total = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.sum("weight")).head()
+    known = known.withColumn("weight", F.greatest(F.col("weight") / F.lit(total), F.lit(1.0 / max(1, rows))))
+    light = F.col("weight") < 10.0 / slots
+    total, sharing = known.agg(F.sum("weight"), F.count_if(light)).head()
+    # The names of sources with slots of their own get a sign in front, so none is the empty text.
+    known = known.select("_source", (F.col("weight") / F.lit(total)).alias("_weight"),
+                         F.when(light, "").otherwise(F.concat(F.lit("="), "_source")).alias("_queue"))
+    queues = known.groupBy(F.col("_queue").alias("source")).agg(F.greatest(F.sum("_weight"), F.lit(2.0 / slots)).alias("weight"))
+    plan = cut_lineage(cycle_schedule(queues, slots), "mix_cycle")
 
-    rows = docs.count()
     block = max(1, -(-rows // slots))
     parts = max(64, rows // part)
     docs = docs.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
     counts = docs.groupBy("_source", "_part").agg(F.count("*").alias("_n"))
     # Parts of a source follow each other; a running sum over parts gives the number of rows before each.
     before = (counts.groupBy("_source").agg(F.array_sort(F.collect_list(F.struct("_part", "_n"))).alias("all"))
-              .selectExpr("_source", "inline(aggregate(all, struct(0L as sum, cast(array() as array<struct<_part: bigint, _before: bigint>>) as out), "
+              .join(known, "_source")
+              .selectExpr("_source", "_queue", "_weight", "inline(aggregate(all, struct(0L as sum, cast(array() as array<struct<_part: bigint, _before: bigint>>) as out), "
                           "(a, x) -> struct(a.sum + x._n as sum, concat(a.out, array(struct(x._part as _part, a.sum as _before))) as out)).out)"))
     numbered = (docs.selectExpr("*", "row_number() over (partition by _source, _part order by xxhash64(doc_id), doc_id) - 1 as _row")
                 .join(before, ["_source", "_part"]).withColumn("_rank", F.col("_before") + F.col("_row")))
-    shares = plan.select(F.col("source").alias("_source"), F.col("share").alias("_share")).distinct()
-    turns = (numbered.join(F.broadcast(shares), "_source")  # fewer than ``slots`` rows
-             .withColumn("_block", F.floor(F.col("_rank") / block))
+    shares = plan.select(F.col("source").alias("_queue"), F.col("share").alias("_share")).distinct()
+    # Rows of its queue that go before a document: in shared slots as many as are due by its time.
+    start = F.pmod(F.xxhash64("_source"), F.lit(1 << 20)) / F.lit(1 << 20)
+    due = F.when(F.col("_queue") == "", (F.col("_rank") + start) / F.col("_weight") * F.col("_share") / slots).otherwise(F.col("_rank"))
+    turns = (numbered.join(F.broadcast(shares), "_queue")  # fewer than ``slots`` rows
+             .withColumn("_due", due).withColumn("_block", F.floor(F.col("_due") / block))
              .withColumn("_cycle", F.floor(F.col("_block") / F.col("_share"))).withColumn("_turn", F.col("_block") % F.col("_share")))
-    return (turns.join(F.broadcast(plan.select(F.col("source").alias("_source"), F.col("turn").alias("_turn"), F.col("slot").alias("_slot"))),
-                       ["_source", "_turn"])  # ``slots`` rows
-            .withColumn("slot", F.col("_cycle") * slots + F.col("_slot"))
-            .withColumn("position", F.col("slot") * block + F.col("_rank") % block)
-            .drop("_source", "_part", "_row", "_before", "_rank", "_share", "_block", "_cycle", "_turn", "_slot"))
+    mixed = (turns.join(F.broadcast(plan.select(F.col("source").alias("_queue"), F.col("turn").alias("_turn"), F.col("slot").alias("_slot"))),
+                        ["_queue", "_turn"])  # ``slots`` rows
+             .withColumn("slot", F.col("_cycle") * slots + F.col("_slot")))
+    # A shared slot holds a block's rows by weight, and at most one more of each source.
+    place = F.expr("row_number() over (partition by slot order by _due, _source, doc_id) - 1") if sharing else F.col("_rank") % block
+    return (mixed.withColumn("position", F.col("slot") * (block + sharing) + place)
+            .drop("_source", "_part", "_row", "_before", "_rank", "_weight", "_queue", "_share", "_due", "_block", "_cycle", "_turn", "_slot"))

@@ -150,6 +150,16 @@ def test_mix_stays_within_a_block_of_the_weights(spark):
         assert all(abs(served[s] - w * t) < 1 for s, w in (("big", 0.5), ("small", 0.3), (None, 0.2)))
 
 
+def test_mix_keeps_every_one_of_many_sources(spark):
+    docs = spark.range(24_000).selectExpr("id as doc_id", "if(id < 12000, 'big', concat('site', id % 6000)) as source")
+    weights = docs.select("source").distinct().selectExpr("source", "if(source = 'big', 6000, 1) as weight")
+    got = sorted(mixing.mix_sources(docs, weights, slots=1000).collect(), key=lambda r: r.position)
+    assert {r.doc_id for r in got} == set(range(24_000)) and len({r.position for r in got}) == len(got) == 24_000
+    for n in range(1000, 24_000, 1000):
+        assert abs(sum(r.source == "big" for r in got[:n]) - n / 2) < 150
+    assert len({r.source for r in got[:12_200]}) > 5900  # each has had its first turn when half is read
+
+
 def test_toxicity_tolerates_inserted_characters(spark):
     # Made-up labelled sentences; the insult is an invented word.
     fine = [(f"the weather in town {k} was mild. people are out, as you know.", 0) for k in range(120)]
