@@ -42,15 +42,18 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Order documents so that every stretch has the sources' target weights."""
-    return mixing.mix_sources(docs, mixing.balanced_weights(docs)).orderBy("position").select(docs.columns)
+    """Order documents so that every stretch has the sources' target weights.
+
+    Stored tables are not read in the order they were written, so ``position`` stays with each document.
+    """
+    return mixing.mix_sources(docs, mixing.balanced_weights(docs)).orderBy("position").drop("slot")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Piece ids of every document, checked by decoding them."""
+    """Piece ids of every document, checked by decoding them; order by ``position`` to read the mix."""
     model = queries.piece_model()
-    coded = pieces.decode_pieces(pieces.encode_texts(docs.select("doc_id", "source", "lang", "text"), model), model)
-    return coded.select("doc_id", "source", "lang", "pieces", F.size("pieces").cast("long").alias("n_pieces"),
+    coded = pieces.decode_pieces(pieces.encode_texts(docs.select("doc_id", "source", "lang", "text", "position"), model), model)
+    return coded.select("doc_id", "source", "lang", "position", "pieces", F.size("pieces").cast("long").alias("n_pieces"),
                         F.col("decoded").eqNullSafe(F.col("text").cast("binary")).alias("restored"))
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import zipfile
 from collections import Counter
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import archives, jaccard, language_model, mixing, pieces, quality_classifier, quality_rules, suffixes, toxicity, vectors
 
 
@@ -160,6 +162,17 @@ def test_mix_keeps_every_one_of_many_sources(spark):
     assert len({r.source for r in got[:12_200]}) > 5900  # each has had its first turn when half is read
 
 
+def test_corpus_keeps_the_order_of_the_mix(spark, scratch_path, monkeypatch, piece_file):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(piece_file))
+    rows = [(i, "big" if i % 10 else "small", "en", f"text {i}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    corpus_pipeline.mix(spark, docs, "").repartition(5).write.parquet(f"{scratch_path}/mix")
+    got = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch_path}/mix"), "").orderBy("position").collect()
+    assert len(got) == 1000 and all(r.restored for r in got)
+    for n in range(40, 400, 40):  # weights are roots of the sizes, 30 and 10
+        assert abs(sum(r.source == "small" for r in got[:n]) - n / 4) <= 1
+
+
 def test_toxicity_tolerates_inserted_characters(spark):
     # Made-up labelled sentences; the insult is an invented word.
     fine = [(f"the weather in town {k} was mild. people are out, as you know.", 0) for k in range(120)]
