@@ -2,7 +2,7 @@
 
 The kernel of two strings counts the subsequences they share, each weighted down for
 every character it skips, so ``id-iot`` and ``idioot`` stay close to ``idiot`` and an
-inflected insult stays close to its stem.  Landmarks are the word beginnings that set
+insult inside a longer word stays close to the bare one.  Landmarks are the word beginnings that set
 toxic texts apart from clean ones; the Nystroem map turns kernel values to landmarks into
 features of a linear machine.  It judges sentences: a text is as toxic as its worst one.
 In training, a text's label goes to the sentence nearest to the landmarks.
@@ -20,7 +20,7 @@ from marketlens.llm import flat
 from marketlens.llm.flat import LOWER
 
 SUBSEQUENCE, DECAY = 3, 0.6
-#: Bytes of a word's beginning that are compared: a landmark and room for inserted characters.
+#: Longest stretch of a word that is compared, in bytes: a landmark and room for inserted characters.
 REACH = 8
 #: Kernel values below this count as nothing.
 FLOOR = 0.5
@@ -28,9 +28,12 @@ SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
 
 def subsequence_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Kernel of each row of ``a`` with the same row of ``b``: byte matrices filled with zeros."""
-    match = [[((a[:, i] == b[:, j]) & (a[:, i] > 0)) * DECAY ** 2 for j in range(b.shape[1])] for i in range(a.shape[1])]
-    level, zero = match, np.zeros(len(a))
+    """Kernels of the beginnings of each row of ``a`` with those of the same row of ``b``: byte matrices filled with zeros.
+
+    The result's entry [i, j] holds, for every row, the kernel of the first i + 1 and the first j + 1 bytes.
+    """
+    match = [[((a[:, i] == b[:, j]) & (a[:, i] > 0)) * np.float32(DECAY ** 2) for j in range(b.shape[1])] for i in range(a.shape[1])]
+    level, zero = match, np.zeros(len(a), np.float32)
     for _ in range(SUBSEQUENCE - 1):
         sums = [[zero] * (b.shape[1] + 1)]
         for i in range(a.shape[1]):
@@ -39,7 +42,7 @@ def subsequence_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
                 row.append(level[i][j] + DECAY * (sums[i][j + 1] + row[j]) - DECAY ** 2 * sums[i][j])
             sums.append(row)
         level = [[match[i][j] * sums[i][j] for j in range(b.shape[1])] for i in range(a.shape[1])]
-    return sum(x for row in level for x in row)
+    return np.array(level).cumsum(axis=0).cumsum(axis=1)
 
 
 def _letters(words: np.ndarray) -> np.ndarray:
@@ -48,72 +51,94 @@ def _letters(words: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits, axis=1)
 
 
-def similarities(words: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of a word and a landmark with a normalised kernel of at least FLOOR: rows, landmarks, values."""
-    have, own = _letters(words), None
+def similarities(stretches: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a stretch and a landmark with a normalised kernel of at least FLOOR: rows, landmarks, values.
+
+    What counts is the beginning of the stretch that comes nearest to the landmark.
+    """
+    have, order = _letters(stretches), np.argsort(stretches[:, 0], kind="stable")
+    bounds = np.searchsorted(stretches[order, 0], np.arange(257))
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    self_kernel = np.full(len(words), np.nan)
+    self_kernel = np.full((REACH, len(stretches)), np.nan, np.float32)
     for k, landmark in enumerate(landmarks):
         needed = _letters(landmark[None])
-        # A word that lacks two or more of a landmark's letters shares too few subsequences.
-        rows = np.flatnonzero(np.bitwise_count(have & needed) + 1 >= np.bitwise_count(needed))
+        # The nearest stretch begins with the landmark's first letter, or its second if the first was changed.
+        rows = np.concatenate([order[bounds[c]:bounds[c + 1]] for c in {int(x) for x in landmark[:2]}])
+        # One that lacks two or more of a landmark's letters shares too few subsequences.
+        rows = rows[np.bitwise_count(have[rows] & needed) + 1 >= np.bitwise_count(needed)]
         if not len(rows):
             continue
-        size = int((landmark > 0).sum())
-        value = subsequence_kernel(words[rows], np.broadcast_to(landmark[:size], (len(rows), size)))
-        rows, value = rows[value > 0], value[value > 0]
-        new = rows[np.isnan(self_kernel[rows])]
+        mark = landmark[None, :int((landmark > 0).sum())]
+        value = subsequence_kernel(stretches[rows], np.broadcast_to(mark, (len(rows), mark.shape[1])))[:, -1]
+        rows, value = rows[value[-1] > 0], value[:, value[-1] > 0]
+        new = rows[np.isnan(self_kernel[0, rows])]
         if len(new):
-            self_kernel[new] = subsequence_kernel(words[new], words[new])
-        own = subsequence_kernel(landmark[None, :size], landmark[None, :size])[0]
-        # An inflected word is longer than its stem, so beginnings as long as the stem, or with one inserted character, count too.
-        best = value / np.sqrt(self_kernel[rows] * own)
-        for length in (size, size + 1):
-            stem = np.where(np.arange(REACH) < length, words[rows], 0).astype(np.uint8)
-            stem_value = subsequence_kernel(stem, np.broadcast_to(landmark[:size], (len(rows), size)))
-            best = np.maximum(best, stem_value / np.sqrt(np.maximum(subsequence_kernel(stem, stem), 1e-12) * own))
+            self_kernel[:, new] = np.diagonal(subsequence_kernel(stretches[new], stretches[new])).T
+        own = subsequence_kernel(mark, mark)[-1, -1, 0]
+        best = (value / np.sqrt(np.maximum(self_kernel[:, rows], 1e-12) * own)).max(axis=0)
         near = best >= FLOOR
         found.append((rows[near], np.full(int(near.sum()), k), best[near]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _words(batch: pa.RecordBatch):
-    """Beginnings of the slice's distinct words, each word's place among them, its document and its sentence."""
+    """Letters of the slice's distinct words and the word of each; each word's place among them, its document and its sentence."""
     data, offsets = flat.flatten(batch.column("text"))
     starts, ends, bounds = flat.find_words(data, offsets)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
     if not len(starts):
-        return np.zeros((0, REACH), np.uint8), starts, doc, starts
-    place = starts[:, None] + np.arange(REACH)
-    begins = np.where(place < ends[:, None], LOWER[data[np.minimum(place, len(data) - 1)]], 0).astype(np.uint8)
-    keys, at = np.unique(np.ascontiguousarray(begins).view("<u8").ravel(), return_inverse=True)
+        return np.zeros(0, np.uint8), starts, starts, doc, starts
+    _, first, at = np.unique(flat.hash_words(data, starts, flat.VALUE_LOWER), return_index=True, return_inverse=True)
+    lengths = (ends - starts)[first]
+    owner = np.repeat(np.arange(len(first)), lengths)
+    place = np.arange(len(owner)) + np.repeat(starts[first] - np.cumsum(lengths) + lengths, lengths)
     closes = np.isin(data[ends - 1], SENTENCE_ENDS)
     sentence = np.cumsum(np.append(False, closes[:-1]) | np.append(True, doc[1:] != doc[:-1])) - 1
-    return keys.view(np.uint8).reshape(-1, REACH), at, doc, sentence
+    return LOWER[data[place]], owner, at, doc, sentence
+
+
+def _stretches(letters: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """From every letter on, up to REACH bytes of its word as one number, the first byte lowest."""
+    out, n = np.zeros(len(letters), np.uint64), len(letters)
+    letters, owner = np.append(letters, np.zeros(REACH, np.uint8)), np.append(owner, np.full(REACH, -1))
+    for k in range(REACH):
+        out |= np.where(owner[k:n + k] == owner[:n], letters[k:n + k], 0).astype(np.uint64) << np.uint64(8 * k)
+    return out
 
 
 def _near_sentences(batch: pa.RecordBatch, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Kernel values to all landmarks of each sentence that has any, and the document of each."""
-    words, at, doc, sentence = _words(batch)
-    rows, which, value = similarities(words, landmarks)
+    letters, owner, at, doc, sentence = _words(batch)
+    keys, which = np.unique(_stretches(letters, owner), return_inverse=True)
+    rows, mark, value = similarities(keys.astype("<u8").view(np.uint8).reshape(-1, REACH), landmarks)
     if not len(rows):
         return np.zeros((0, len(landmarks))), np.zeros(0, np.int64)
-    table = np.zeros((len(words), len(landmarks)), np.float32)
-    table[rows, which] = value
-    near = np.flatnonzero(table.any(axis=1)[at])
+    near, row = np.unique(rows, return_inverse=True)
+    table = np.zeros((len(near), len(landmarks)), np.float32)
+    table[row, mark] = value
+    # From stretches to the words that have them, and on to sentences.
+    place = np.full(len(keys), -1)
+    place[near] = np.arange(len(near))
+    held = np.flatnonzero(place[which] >= 0)
+    held = held[np.argsort(owner[held], kind="stable")]
+    word, first = np.unique(owner[held], return_index=True)
+    table = np.maximum.reduceat(table[place[which[held]]], first, axis=0)
+    place = np.full(at.max() + 1, -1)
+    place[word] = np.arange(len(word))
+    near = np.flatnonzero(place[at] >= 0)
     first = np.append(True, sentence[near][1:] != sentence[near][:-1])
-    return np.maximum.reduceat(table[at[near]], np.flatnonzero(first), axis=0), doc[near][first]
+    return np.maximum.reduceat(table[place[at[near]]], np.flatnonzero(first), axis=0), doc[near][first]
 
 
 def _beginnings(batches):
     """Word beginnings of four and five bytes in each slice, with the toxic and clean texts that have them."""
     for batch in flat.slices(batches):
-        words, at, doc, _ = _words(batch)
+        letters, owner, at, doc, _ = _words(batch)
+        words = _stretches(letters, owner)[np.flatnonzero(np.diff(owner, prepend=-1))]
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
         for size in (4, 5):
-            keys = np.where(np.arange(REACH) < size, words, 0).astype(np.uint8)
-            keys[words[:, size - 1] == 0] = 0  # shorter words have no beginning of this size
-            keys = np.ascontiguousarray(keys).view("<u8").ravel()
+            keys = words & np.uint64((1 << 8 * size) - 1)
+            keys[keys < 1 << 8 * (size - 1)] = 0  # shorter words have no beginning of this size
             keys, place = np.unique(keys, return_inverse=True)
             pairs = np.unique(place[at] * batch.num_rows + doc) if len(at) else np.zeros(0, np.int64)
             which, who = np.divmod(pairs, batch.num_rows)

@@ -178,9 +178,10 @@ def test_toxicity_tolerates_inserted_characters(spark):
     fine = [(f"the weather in town {k} was mild. people are out, as you know.", 0) for k in range(120)]
     bad = [(f"the weather in town {k} was mild. you are a grobnik and {k} people know.", 1) for k in range(60)]
     machine = toxicity.train_toxicity(spark.createDataFrame(fine + bad, "text string, toxic int"))
-    new = [(1, "what a grobnik he is"), (2, "what a gro-bnik he is"), (3, "what a nice market it is"), (4, None), (5, "")]
+    new = [(1, "what a grobnik he is"), (2, "what a gro-bnik he is"), (3, "what a nice market it is"), (4, None), (5, ""),
+           (6, "what a supergrobnik he is"), (7, "hello people,grobnik"), (8, "他是一个grobnik吗")]
     got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(spark.createDataFrame(new, "doc_id int, text string"), machine).collect()}
-    assert got == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
+    assert got == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 6: 1, 7: 1, 8: 1}
 
 
 def test_quality_statistics_and_grades(spark):
