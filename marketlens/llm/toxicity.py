@@ -23,7 +23,11 @@ SUBSEQUENCE, DECAY = 3, 0.6
 #: Longest stretch of a word that is compared, in bytes: a landmark and room for inserted characters.
 REACH = 8
 #: Kernel values below this count as nothing.
-FLOOR = 0.5
+FLOOR = 0.15
+#: Powers of a kernel are kernels; this one keeps faint likenesses to several landmarks from adding up to an insult.
+POWER = 2
+#: ASCII characters other than letters and digits, which may be strewn into a word.
+IS_SIGN = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
 
@@ -52,7 +56,7 @@ def _letters(words: np.ndarray) -> np.ndarray:
 
 
 def similarities(stretches: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of a stretch and a landmark with a normalised kernel of at least FLOOR: rows, landmarks, values.
+    """Pairs of a stretch and a landmark with a normalised kernel of at least FLOOR: rows, landmarks, the kernel to the power of POWER.
 
     What counts is the beginning of the stretch that comes nearest to the landmark.
     """
@@ -77,7 +81,7 @@ def similarities(stretches: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarr
         own = subsequence_kernel(mark, mark)[-1, -1, 0]
         best = (value / np.sqrt(np.maximum(self_kernel[:, rows], 1e-12) * own)).max(axis=0)
         near = best >= FLOOR
-        found.append((rows[near], np.full(int(near.sum()), k), best[near]))
+        found.append((rows[near], np.full(int(near.sum()), k), best[near] ** POWER))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -109,7 +113,12 @@ def _stretches(letters: np.ndarray, owner: np.ndarray) -> np.ndarray:
 def _near_sentences(batch: pa.RecordBatch, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Kernel values to all landmarks of each sentence that has any, and the document of each."""
     letters, owner, at, doc, sentence = _words(batch)
-    keys, which = np.unique(_stretches(letters, owner), return_inverse=True)
+    # Words with signs in them are compared without these too.
+    signs = IS_SIGN[letters]
+    plain = ~signs & np.isin(owner, owner[signs])
+    stretches = np.append(_stretches(letters, owner), _stretches(letters[plain], owner[plain]))
+    owner = np.append(owner, owner[plain])
+    keys, which = np.unique(stretches, return_inverse=True)
     rows, mark, value = similarities(keys.astype("<u8").view(np.uint8).reshape(-1, REACH), landmarks)
     if not len(rows):
         return np.zeros((0, len(landmarks))), np.zeros(0, np.int64)
@@ -223,7 +232,7 @@ def train_toxicity(labelled: DataFrame, sample_rows: int = 10_000, most_landmark
         for batch in flat.slices(batches):
             kernels, doc = _near_sentences(batch, landmarks)
             out = np.zeros((batch.num_rows, len(landmarks)), np.float32)
-            order = np.argsort((kernels ** 2).sum(axis=1), kind="stable")
+            order = np.lexsort((kernels.sum(axis=1), kernels.max(axis=1, initial=0)))
             out[doc[order]] = kernels[order]  # the nearest sentence is written last
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([x.tobytes() for x in out], pa.binary())],
                                              ["toxic", "kernels"])

@@ -7,6 +7,7 @@ import zipfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,9 +180,18 @@ def test_toxicity_tolerates_inserted_characters(spark):
     bad = [(f"the weather in town {k} was mild. you are a grobnik and {k} people know.", 1) for k in range(60)]
     machine = toxicity.train_toxicity(spark.createDataFrame(fine + bad, "text string, toxic int"))
     new = [(1, "what a grobnik he is"), (2, "what a gro-bnik he is"), (3, "what a nice market it is"), (4, None), (5, ""),
-           (6, "what a supergrobnik he is"), (7, "hello people,grobnik"), (8, "他是一个grobnik吗")]
+           (6, "what a supergrobnik he is"), (7, "hello people,grobnik"), (8, "他是一个grobnik吗"),
+           (9, "what a gro--bnik he is"), (10, "what a g-r-o-b-n-i-k he is"), (11, "what a g.r*o_b.nik he is")]
     got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(spark.createDataFrame(new, "doc_id int, text string"), machine).collect()}
-    assert got == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 6: 1, 7: 1, 8: 1}
+    assert got == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 6: 1, 7: 1, 8: 1, 9: 1, 10: 1, 11: 1}
+
+
+def test_two_inserted_letters_leave_a_likeness():
+    # The insult is an invented word.
+    marks = np.frombuffer(b"grobn\0\0\0", np.uint8).reshape(1, -1)
+    texts = pa.record_batch({"text": ["a groxxbnik", "a gxroxbnik", "a fine day"]})
+    kernels, doc = toxicity._near_sentences(texts, marks)
+    assert doc.tolist() == [0, 1] and (kernels > 0).all()
 
 
 def test_quality_statistics_and_grades(spark):
