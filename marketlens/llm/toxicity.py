@@ -28,6 +28,8 @@ FLOOR = 0.15
 POWER = 2
 #: ASCII characters other than letters and digits, which may be strewn into a word.
 IS_SIGN = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
+#: Likelihood ratio (chi-square) from which a beginning counts as tied to toxic texts; by luck one in some 100 million gets there.
+EVIDENCE = 32
 SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
 
@@ -139,22 +141,81 @@ def _near_sentences(batch: pa.RecordBatch, landmarks: np.ndarray) -> tuple[np.nd
     return np.maximum.reduceat(table[place[at[near]]], np.flatnonzero(first), axis=0), doc[near][first]
 
 
-def _beginnings(batches):
-    """Word beginnings of four and five bytes in each slice, with the toxic and clean texts that have them."""
+def _beginnings(letters: np.ndarray, owner: np.ndarray, words: int):
+    """Of each distinct word without its signs: the first five bytes, the first four, and all if it has three; 0 if there are fewer."""
+    plain = ~IS_SIGN[letters]
+    letters, owner = letters[plain], owner[plain]
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    begin = np.zeros(words, np.uint64)
+    begin[owner[first]] = _stretches(letters, owner)[first]
+    for size in (4, 5):
+        yield np.where(begin >= 1 << 8 * (size - 1), begin & np.uint64((1 << 8 * size) - 1), 0).astype(np.int64)
+    yield np.where((begin >= 1 << 16) & (begin < 1 << 24), begin, 0).astype(np.int64)
+
+
+def _count_beginnings(batches):
+    """Word beginnings in each slice, with the toxic and clean texts that have them."""
     for batch in flat.slices(batches):
         letters, owner, at, doc, _ = _words(batch)
-        words = _stretches(letters, owner)[np.flatnonzero(np.diff(owner, prepend=-1))]
+        if not len(at):
+            continue
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        for size in (4, 5):
-            keys = words & np.uint64((1 << 8 * size) - 1)
-            keys[keys < 1 << 8 * (size - 1)] = 0  # shorter words have no beginning of this size
+        for keys in _beginnings(letters, owner, at.max() + 1):
             keys, place = np.unique(keys, return_inverse=True)
-            pairs = np.unique(place[at] * batch.num_rows + doc) if len(at) else np.zeros(0, np.int64)
-            which, who = np.divmod(pairs, batch.num_rows)
+            which, who = np.divmod(np.unique(place[at] * batch.num_rows + doc), batch.num_rows)
             bad = np.bincount(which, weights=toxic[who] == 1, minlength=len(keys))
             every = np.bincount(which, minlength=len(keys))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(bad.astype(np.int64)),
-                                              pa.array((every - bad).astype(np.int64))], ["word", "toxic", "clean"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(bad.astype(np.int64)), pa.array((every - bad).astype(np.int64))],
+                                             ["word", "toxic", "clean"])
+
+
+def _find_landmarks(sample: DataFrame, toxic: int, clean: int) -> list[bytes]:
+    """Word beginnings that are tied to toxic texts beyond chance, the surest first.
+
+    ``sample`` has this many toxic and clean texts.  Near copies of a text are no evidence of their own, so a
+    beginning counts in as many toxic texts as there are different sentences around it.  Sentences with a
+    surer landmark do not count, so harmless words beside an insult are not taken for one.
+    """
+    share = toxic / (toxic + clean)
+    every = F.col("toxic") + F.col("clean")
+    evidence = 2 * (F.col("toxic") * F.log(F.col("toxic") / (every * share))
+                    + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (every * (1 - share)))).otherwise(0.0))
+    ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * (clean / toxic)
+    counts = (sample.mapInArrow(_count_beginnings, "word long, toxic long, clean long").filter("word != 0").groupBy("word")
+              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).filter("toxic > 0").filter(ratio > 4)
+              .withColumn("evidence", evidence).filter(F.col("evidence") >= EVIDENCE).toArrow())
+    likely = np.sort(counts["word"].to_numpy())
+    if not len(likely):
+        return []
+
+    def around(batches):
+        for batch in flat.slices(batches):
+            letters, owner, at, _, sentence = _words(batch)
+            if not len(at):
+                continue
+            data, offsets = flat.flatten(batch.column("text"))
+            words = flat.hash_words(data, flat.find_words(data, offsets)[0], flat.VALUE_LOWER)
+            first = np.flatnonzero(np.diff(sentence, prepend=-1))
+            whole = np.add.reduceat(words, first).view(np.int64)
+            for keys in _beginnings(letters, owner, at.max() + 1):
+                here = np.flatnonzero(np.isin(keys, likely)[at])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[at[here]]), pa.array(whole[sentence[here]])], ["word", "sentence"])
+
+    found = sample.filter("toxic = 1").mapInArrow(around, "word long, sentence long").distinct().toArrow()
+    sentences: dict[int, set[int]] = {}
+    for word, sentence in zip(found["word"].to_pylist(), found["sentence"].to_pylist()):
+        sentences.setdefault(word, set()).add(sentence)
+    chosen: list[bytes] = []
+    explained: set[int] = set()
+    for row in sorted(counts.to_pylist(), key=lambda r: (r["evidence"], r["word"]), reverse=True):
+        bad, good = min(row["toxic"], len(sentences[row["word"]] - explained)), row["clean"]
+        if bad <= share * (bad + good):
+            continue
+        value = 2 * (bad * np.log(bad / ((bad + good) * share)) + (good * np.log(good / ((bad + good) * (1 - share))) if good else 0))
+        if value >= EVIDENCE:
+            chosen.append(row["word"].to_bytes(8, "little").rstrip(b"\0"))
+            explained |= sentences[row["word"]]
+    return chosen
 
 
 class StringKernelMachine:
@@ -198,7 +259,7 @@ class StringKernelMachine:
         self.slope, self.shift = line
 
 
-def train_toxicity(labelled: DataFrame, sample_rows: int = 10_000, most_landmarks: int = 48) -> StringKernelMachine | None:
+def train_toxicity(labelled: DataFrame, sample_rows: int = 10_000) -> StringKernelMachine | None:
     """Learn from texts with ``text`` and ``toxic`` (1 or 0; rows with other labels are left out).
 
     Fits on at most ``sample_rows`` distinct texts of each label, chosen by a hash of the text.  With one
@@ -212,16 +273,7 @@ def train_toxicity(labelled: DataFrame, sample_rows: int = 10_000, most_landmark
     if len(sizes) < 2:
         sample.unpersist()
         return None
-    ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * (sizes[0] / sizes[1])
-    best = (sample.mapInArrow(_beginnings, "word long, toxic long, clean long").filter("word != 0").groupBy("word")
-            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).filter("toxic > 1")
-            .withColumn("gain", F.col("toxic") * F.log(ratio)).filter(ratio > 4)
-            .orderBy(F.desc("gain"), F.desc("word")).limit(20 * most_landmarks).collect())
-    chosen: list[bytes] = []
-    for row in best:
-        word = np.array([row["word"]]).view(np.uint8).tobytes().rstrip(b"\0")
-        if row["gain"] >= 0.12 * best[0]["gain"] and len(chosen) < most_landmarks and not any(word.startswith(x) or x.startswith(word) for x in chosen):
-            chosen.append(word)
+    chosen = _find_landmarks(sample, sizes[1], sizes[0])
     if not chosen:
         sample.unpersist()
         return None

@@ -186,6 +186,19 @@ def test_toxicity_tolerates_inserted_characters(spark):
     assert got == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 6: 1, 7: 1, 8: 1, 9: 1, 10: 1, 11: 1}
 
 
+def test_toxicity_learns_rare_insults(spark):
+    # Made-up labelled sentences; both insults are invented words, and "quarzel" stands in copies of one text only.
+    fine = [(f"the weather in town {k} was mild. people are out, as you know.", 0) for k in range(900)]
+    bad = [(f"the weather was mild. you are a grobnik and {k} people know.", 1) for k in range(600)]
+    bad += [(f"the weather was mild. you are a zix, as {k} people know.", 1) for k in range(25)]
+    bad += [(f"town {k}. what a grobnik. the quarzel is out.", 1) for k in range(40)]
+    machine = toxicity.train_toxicity(spark.createDataFrame(fine + bad, "text string, toxic int"))
+    marks = {bytes(x).rstrip(b"\0") for x in machine.landmarks}
+    assert {b"grobn", b"zix"} <= marks and b"quarz" not in marks
+    new = spark.createDataFrame([(1, "what a zix he is"), (2, "what a nice market it is")], "doc_id int, text string")
+    assert {r.doc_id: r.predicted for r in toxicity.score_toxicity(new, machine).collect()} == {1: 1, 2: 0}
+
+
 def test_two_inserted_letters_leave_a_likeness():
     # The insult is an invented word.
     marks = np.frombuffer(b"grobn\0\0\0", np.uint8).reshape(1, -1)
