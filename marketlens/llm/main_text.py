@@ -40,6 +40,17 @@ LABELLED = """
 -u1/1 -u1/1 +u6/0h +u60/0 +u30/0 +u40/2 -u2/2 -u4/0
 -u2/2 -u2/2 +u9/0h +u18/0 +u25/1 +u7/0 +u90/4 -u1/1 -u3/3 -u6/0
 -u5/5 +u7/0h +u41/0 +u5/0h +u62/3 +u28/0 -u3/3 -u2/2 -u5/0
+-u1/1 -u1/1 -u1/1 +u4/0h +u12/1 +u40/0 +u40/0 -u2/2 -u4/0
+-u2/2 -u3/3 +u6/0h +u14/2 +u55/3 +u11/1 +u70/0 -u2/2 -u6/1
+-o5/5 +a5/0h +a12/1 +a9/2 +a40/0 +a15/3 +a8/1 +a22/6 -o6/1
++a4/0
++a6/0h
++a2/0h +a3/0
++a10/2 +a7/1 +a5/1 +a14/4
+-o3/3 +a8/0h +a11/2 +a6/1 +a13/1 +a10/3 +a16/5 -a5/5 -a6/6 -o9/1
+-o20/1 -o35/3 +a3/0h +a9/1 +a5/2 +a12/4 +a7/0 -a3/3 -o50/4 -o15/0
+-o10/0
+-o7/7 -o80/2
 """
 FEATURES = ["place", "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "heading"]
 

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import archives, jaccard, language_model, mixing, pieces, quality_classifier, quality_rules, suffixes, toxicity, vectors
+from marketlens.llm import (
+    archives, jaccard, language_model, lexical_search, main_text, mixing, pieces, quality_classifier, quality_rules, suffixes, toxicity,
+    vectors, word_runs,
+)
 from marketlens.session import scratch_dir
 from marketlens.sources import load_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+#: DuckDB SQL for what ``ranked_documents`` returns.
+RANKED_SEARCH_SQL = Path(__file__).with_name("ranked_search.sql").read_text(encoding="utf-8")
 
 
 def piece_model() -> pieces.PieceModel:
@@ -100,3 +106,28 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every text without passages of 200 bytes that occur twice or more."""
     return suffixes.remove_repeats(load_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for every benchmark item, to see which items the corpus may give away."""
+    index = lexical_search.build_index(load_table(spark, folder, "documents"))
+    return lexical_search.search(index, load_table(spark, folder, "benchmark"), k=50)
+
+
+def digest_runs(docs: DataFrame) -> DataFrame:
+    """Number of repeated word runs of each document, its longest one, and digests of all runs and of the text without them."""
+    found = word_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, start, period = longest["length"], -longest["before"], -longest["shorter"]
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = load_table(spark, folder, "pages").select("page_id", "url", main_text.main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
