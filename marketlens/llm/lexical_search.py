@@ -34,7 +34,7 @@ TERM_BYTES = np.where(_IN_TERM, flat.LOWER, 32).astype(np.uint8)
 SLICE_BYTES = 2 << 20
 #: Documents indexed together, and the most that one stored block of a stratum holds.
 SEGMENT_DOCS = 16_384
-SEGMENT_POSTINGS = 4 << 20
+SEGMENT_POSTINGS = 1 << 20
 BLOCK_DOCS = 1024
 STRATA = pa.schema([("m", pa.int64()), ("docs", pa.binary()), ("tf", pa.binary()), ("tf_end", pa.binary()),
                     ("term", pa.binary()), ("doc", pa.binary())])
