@@ -78,10 +78,19 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.balanced_weights(docs))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``sample_rows`` labels of each kind, chosen by a hash before any text is read.
+
+    A fifth of the documents is held out.
+    """
+    known = labels.filter(~hash_is(5, 0)).select("doc_id", "toxic")
+    toxic, clean = (known.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for k in (1, 0))
+    return docs.select("doc_id", "text").join(F.broadcast(toxic.unionByName(clean)), "doc_id").select("text", "toxic")
+
+
 def toxicity_machine(spark: SparkSession, folder: str) -> toxicity.StringKernelMachine | None:
-    """The toxicity machine learned from four fifths of the labelled documents."""
-    labels = load_table(spark, folder, "labels").filter(~hash_is(5, 0)).select("doc_id", "toxic")
-    return toxicity.train_toxicity(load_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    """The toxicity machine learned from a sample of the labelled documents."""
+    return toxicity.train_toxicity(labelled_texts(load_table(spark, folder, "documents"), load_table(spark, folder, "labels")))
 
 
 def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
