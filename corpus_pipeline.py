@@ -16,8 +16,7 @@ from marketlens.sources import load_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the string-kernel machine finds toxic."""
-    labels = load_table(spark, folder, "labels").filter(~queries.hash_is(5, 0)).select("doc_id", "toxic")
-    machine = toxicity.train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    machine = toxicity.train_toxicity(queries.labelled_texts(docs, load_table(spark, folder, "labels")))
     return toxicity.score_toxicity(docs, machine).filter("predicted = 0").select(docs.columns)
 
 
