@@ -3,7 +3,7 @@ city bucket, and monthly regional figures."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import collapse_spaces, measure
@@ -11,7 +11,9 @@ from marketlens.operators.calendar import add_calendar
 from marketlens.operators.cleaning import keep_recent_years
 from marketlens.operators.joins import allocate_by_ratio, latest_per_key
 from marketlens.operators.windows import flag_latest_periods
-from marketlens.plans.retail import pack_columns
+from marketlens.plans import products
+from marketlens.plans.retail import merge_ordered_shipped, pack_columns, size_or_title, volumes
+from marketlens.sources.io import load_table
 
 # City buckets of the regional report, matched in this order against the
 # upper-cased city; anything else is OTHERS.
@@ -36,13 +38,16 @@ def bucket_places(df: DataFrame, city: str = "city", state: str = "state", plz:
 
 def postal_centroids(postal_codes: DataFrame) -> DataFrame:
     """One mean coordinate per postal code, over its distinct coordinates."""
-    return (postal_codes.select(F.col("plz").try_cast("int").alias("plz"), "latitude", "longitude").distinct()
+    return (postal_codes.select(F.col("postal_codes").try_cast("int").alias("plz"), "latitude", "longitude").distinct()
             .groupBy("plz").agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")))
 
 
 def stage_geographic_sales(regional: DataFrame, postal_codes: DataFrame) -> DataFrame:
-    """Typed regional shipped sales with coordinates and each listing's latest barcode and title."""
-    rows = regional.filter(F.col("start_date").isNotNull()).select(
+    """Typed regional shipped sales with coordinates and each listing's latest barcode and title.
+
+    Repeated rows count once; several lines of one place stay apart.
+    """
+    rows = regional.filter(F.col("start_date").isNotNull()).distinct().select(
         "asin", "start_date", "ean", "product_title", F.col("plz").try_cast("int").alias("plz"), "city", "state",
         measure("shipped_revenue").alias("shipped_revenue"), measure("shipped_units", "bigint").alias("shipped_units"))
     geo = rows.join(postal_centroids(postal_codes), "plz", "left")
@@ -58,7 +63,7 @@ def estimate_regional_orders(geo: DataFrame, national: DataFrame, barcode_dim: D
     Regional shipped values are scaled by the listing-day's national ordered to
     shipped ratio (units rounded).  City coordinates are the mean over the
     bucket's distinct coordinates, however many sales each has; the bucket table is bounded by the bucket list, so
-    it is broadcast.
+    it is broadcast.  The bottle size is the dimension's ``size``, and the title's where that is missing or 0.
     """
     bucketed = bucket_places(geo)
     per_bucket = (bucketed.groupBy("asin", "start_date", "city_bucket", "ean", "product_title")
@@ -76,13 +81,12 @@ def estimate_regional_orders(geo: DataFrame, national: DataFrame, barcode_dim: D
               .agg(F.avg("latitude").alias("latitude_city"), F.avg("longitude").alias("longitude_city")))
     est = est.join(F.broadcast(cities), "city_bucket", "left")
     dim = barcode_dim.select(F.col("eanupc").alias("ean"), *[f"prodh{i}_description" for i in range(1, 5)],
-                             "brand_partner")
+                             "brand_partner", "size")
     est = est.join(dim, "ean", "left").withColumn("product_title", collapse_spaces("product_title"))
     pack = pack_columns("product_title")
-    est = est.withColumns({"num_bottles": pack["num_bottles"], "size_ml": pack["size_ml"]})
-    litres = F.col("num_bottles").cast("double") * F.col("size_ml").cast("double")
-    est = est.withColumns({"volume_9l_estimated": litres * F.col("ordered_units_estimated") / 9000,
-                           "bottles_07_estimated": litres * F.col("ordered_units_estimated") / 700})
+    est = est.withColumns({"num_bottles": pack["num_bottles"], "size_ml": size_or_title("size", pack["size_ml"])}).drop("size")
+    est = est.withColumns({f"{kind}_{tag}": volume for tag, units in (("shipped", "shipped_units"), ("estimated", "ordered_units_estimated"))
+                           for kind, volume in volumes(est, units).items()})
     est = add_calendar(est, "start_date", ("year", "month", "day", "quarter", "week", "month_str"))
     return flag_latest_periods(est, ["year", "month"], months)
 
@@ -95,3 +99,21 @@ def monthly_regional(report: DataFrame, hierarchy: DataFrame, as_of, years_back:
                     F.sum("ordered_units_estimated").alias("ordered_units_estimated")))
     dim = hierarchy.select("asin", *[f"prodh{i}_description" for i in range(1, 5)], "brand_partner")
     return monthly.join(dim, "asin", "left")
+
+
+def geographic_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Staged regional shipped sales."""
+    return stage_geographic_sales(load_table(spark, base, "regional_report"), load_table(spark, base, "postal_codes"))
+
+
+def geographic_report(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated regional ordered sales per listing, day and city bucket."""
+    dim = products.build_barcode_dimension(load_table(spark, base, "material_barcodes"),
+                                           load_table(spark, base, "material_master"), with_size=True)
+    national = merge_ordered_shipped(load_table(spark, base, "ordered_report"), load_table(spark, base, "shipped_report"))
+    return estimate_regional_orders(geographic_sales(spark, base), national, dim)
+
+
+def geographic_monthly(spark: SparkSession, base: str, as_of="2019-12-31") -> DataFrame:
+    """Monthly estimated ordered sales per listing and city bucket."""
+    return monthly_regional(geographic_report(spark, base), products.listing_hierarchy(spark, base), as_of)

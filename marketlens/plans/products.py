@@ -103,27 +103,30 @@ def listing_hierarchy(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_barcode_dimension(material_barcodes: DataFrame, master: DataFrame,
-                            manual: DataFrame | None = None) -> DataFrame:
+                            manual: DataFrame | None = None, with_size: bool = False) -> DataFrame:
     """One SKU and coarse hierarchy per barcode, for sales that carry only a barcode.
 
+    ``with_size`` adds ``size``, the SKU's bottle size in ml.
+
     ``manual`` rows (keyed by ``eanupc``, same columns) replace derived rows of
     their barcode.
     """
     versions = _master_versions(master)
     latest = latest_per_key(versions, ["material"], ["_changed", "_created", *HIERARCHY_CODES],
-                            HIERARCHY_COLS + ["zrptbown_txt"])
+                            HIERARCHY_COLS + ["zrptbown_txt", "size"])
     kept = latest.filter(F.col("prodh3").isNotNull() & F.trim("zrptbown_txt").isNotNull()
                          & (F.trim("zrptbown_txt") != ""))
     linked = sku_barcodes(material_barcodes).join(kept, "material")
     coarse = [c for i in range(1, 5) for c in (f"prodh{i}", f"prodh{i}_description")]
     linked = linked.withColumn("_sku_num", F.col("material").try_cast("decimal(38,0)"))
-    best = latest_per_key(linked, ["eanupc"], ["_sku_num", "material"], coarse + ["zrptbown_txt"])
+    best = latest_per_key(linked, ["eanupc"], ["_sku_num", "material"], coarse + ["zrptbown_txt", "size"])
     owner = owner_label("zrptbown_txt")
     derived = best.select("eanupc", "material", *coarse,
-                          F.when(owner == "THIRD PARTY", "THIRD-PARTY").otherwise(owner).alias("brand_partner"))
+                          F.when(owner == "THIRD PARTY", "THIRD-PARTY").otherwise(owner).alias("brand_partner"),
+                          *[F.trim("size").try_cast("double").try_cast("int").alias("size")] * with_size)
     if manual is None:
         return derived
-    hand = latest_per_key(manual, ["eanupc"], ["material", *coarse], [*coarse, "brand_partner"])
+    hand = latest_per_key(manual, ["eanupc"], ["material", *coarse], [*coarse, "brand_partner", *["size"] * with_size])
     return apply_overrides(derived, hand.select(*derived.columns), "eanupc")
 
 

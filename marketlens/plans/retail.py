@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import measure, null_tokens_to_null
@@ -114,11 +114,15 @@ _SHIPPED_MEASURES = {
 }
 
 
-def collapse_shipped(raw: DataFrame) -> DataFrame:
-    """One row per listing-day of the shipped report, every parsed measure summed."""
+def collapse_shipped(raw: DataFrame, rates=()) -> DataFrame:
+    """One row per listing-day of the shipped report, every parsed measure summed.
+
+    ``rates`` names further measures, such as average prices, of which a day shows the mean.
+    """
     rows = raw.filter(F.col("start_date").isNotNull())
-    typed = rows.select(*DAY_KEYS, *[measure(c, t).alias(c) for c, t in _SHIPPED_MEASURES.items()])
-    return typed.groupBy(*DAY_KEYS).agg(*[F.sum(c).alias(c) for c in _SHIPPED_MEASURES])
+    sums = {c: t for c, t in _SHIPPED_MEASURES.items() if c in raw.columns}
+    typed = rows.select(*DAY_KEYS, *[measure(c, t).alias(c) for c, t in sums.items()], *[measure(c).alias(c) for c in rates])
+    return typed.groupBy(*DAY_KEYS).agg(*[F.sum(c).alias(c) for c in sums], *[F.avg(c).alias(c) for c in rates])
 
 
 def catalog_attributes(catalog: DataFrame) -> DataFrame:
@@ -126,12 +130,13 @@ def catalog_attributes(catalog: DataFrame) -> DataFrame:
     return latest_per_key(catalog, ["asin"], ["ean", "product_title"], ["ean", "product_title", "parent_asin"])
 
 
-def stage_shipped_sales(raw: DataFrame, catalog: DataFrame, keep=()) -> DataFrame:
+def stage_shipped_sales(raw: DataFrame, catalog: DataFrame, keep=(), rates=()) -> DataFrame:
     """Typed shipped sales, one row per listing-day, with catalog attributes and baselines.
 
-    ``keep`` names reported changes (such as ``_rev_ly_pct``) that are kept beside the baselines.
+    ``keep`` names reported changes (such as ``_rev_ly_pct``) that are kept beside the baselines, ``rates``
+    further measures of which a day shows the mean.
     """
-    daily = collapse_shipped(raw).withColumnsRenamed({
+    daily = collapse_shipped(raw, rates).withColumnsRenamed({
         "shipped_revenue_last_year": "_rev_ly_pct", "shipped_units_last_year": "_units_ly_pct",
         "shipped_revenue_priod_period": "_rev_pp_pct", "shipped_units_priod_period": "_units_pp_pct"})
     staged = derive_baselines(daily, [
@@ -146,7 +151,7 @@ def stage_shipped_sales(raw: DataFrame, catalog: DataFrame, keep=()) -> DataFram
         "asin", "start_date", "year", "month", "day", "ean", "parent_asin", "product_title",
         "shipped_revenue", "shipped_units", "ordered_units", "customer_returns", "free_replacements",
         "shipped_revenue_last_year", "shipped_units_last_year", "shipped_revenue_prior_period",
-        "shipped_units_prior_period", "shipped_revenue_inc_last_year", "shipped_units_inc_last_year", *keep)
+        "shipped_units_prior_period", "shipped_revenue_inc_last_year", "shipped_units_inc_last_year", *keep, *rates)
 
 
 def shipped_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -230,16 +235,21 @@ def ordered_last_year(spark: SparkSession, base: str, history_start=HISTORY_STAR
     return ordered_with_last_year(load_table(spark, base, "ordered_report"), history_start)
 
 
+def backfill_window(history_start) -> tuple[_dt.date, _dt.date]:
+    """First source day of estimates for days before history, and the day after the last one."""
+    start = as_date(history_start)
+    day = 28 if (start.month, start.day) == (2, 29) else start.day
+    return _dt.date(start.year + 1, 1, 1), _dt.date(start.year + 1, start.month, day)
+
+
 def backfill_prior_year(raw: DataFrame, history_start=HISTORY_START) -> DataFrame:
-    """Estimated rows for the year before history starts, from the next year's last-year values.
+    """Estimated rows for days before history starts, from the next year's last-year values.
 
-    Source rows are the report days ``d`` in ``[history_start, history_start
-    + 1 year)``; each yields an estimate dated ``d`` minus one year, which lies
-    before history.  29 February has no earlier day.
+    Source rows are the report days of the calendar year after ``history_start``'s, up to the
+    day before its anniversary; each yields an estimate dated a year earlier.  29 February has no earlier day.
     """
-    hs = as_date(history_start)
-    end = _dt.date(hs.year + 1, hs.month, hs.day if (hs.month, hs.day) != (2, 29) else 28)
-    rows = ordered_rows(raw).filter((F.col("start_date") >= F.lit(hs)) & (F.col("start_date") < F.lit(end)))
+    first, end = backfill_window(history_start)
+    rows = ordered_rows(raw).filter((F.col("start_date") >= F.lit(first)) & (F.col("start_date") < F.lit(end)))
     est = rows.select(
         "asin", year_earlier("start_date").alias("start_date"),
         derive_estimate("ordered_revenue", "ordered_revenue_last_year", "abs", "double"),
@@ -345,6 +355,42 @@ def inventory_report(spark: SparkSession, base: str) -> DataFrame:
     return inventory_of(load_table(spark, base, "ordered_report"), load_table(spark, base, "forecast_ordered"))
 
 
+FORECAST_WEEKS = 26
+
+
+def runout_of(forecast_raw: DataFrame, model: str = "p90") -> DataFrame:
+    """When each listing's stock runs out under forecast demand, and what is missing until new stock can arrive.
+
+    Uses each listing's latest snapshot; of several rows that day every column takes its greatest number.
+    ``runout_week`` is the first week whose demand so far exceeds the stock.  ``units_short`` is the demand of
+    the vendor's lead time beyond stock and open orders.  ``model`` names the forecast: mean, p70, p80 or p90.
+    """
+    rows = forecast_raw.filter(F.col("start_date").isNotNull())
+    latest = rows.groupBy("asin").agg(F.max("start_date").alias("start_date"))
+    weeks = [f"week_{w:02d}_{model}_forecast" for w in range(1, FORECAST_WEEKS + 1)]
+    cells = {"stock": "available_inventory", "open_orders": "open_purchase_order_quantity",
+             "lead_days": "overall_vendor_lead_time_in_days", **{w: w for w in weeks}}
+    snapshot = (rows.join(latest, list(DAY_KEYS), "left_semi").groupBy(*DAY_KEYS)
+                .agg(*[F.max(measure(c)).alias(name) for name, c in cells.items()]))
+    demand = F.array(*[F.coalesce(F.col(w), F.lit(0.0)) for w in weeks])
+    snapshot = snapshot.select("asin", F.col("start_date").alias("snapshot_date"), "stock", "open_orders", "lead_days",
+                               demand.alias("_demand"))
+    start = F.struct(F.lit(0).alias("week"), F.lit(0.0).alias("used"), F.lit(None).cast("int").alias("out"))
+    fold = F.aggregate("_demand", start, lambda so_far, units: F.struct(
+        (so_far["week"] + 1).alias("week"), (so_far["used"] + units).alias("used"),
+        F.coalesce(so_far["out"], F.when(so_far["used"] + units > F.col("stock"), so_far["week"] + 1)).alias("out")))
+    lead_weeks = F.greatest(F.least(F.ceil(F.col("lead_days") / 7), F.lit(FORECAST_WEEKS)), F.lit(0)).cast("int")
+    needed = F.aggregate(F.slice("_demand", F.lit(1), lead_weeks), F.lit(0.0), lambda used, units: used + units)
+    short = F.greatest(needed - F.col("stock") - F.coalesce("open_orders", F.lit(0.0)), F.lit(0.0))
+    return snapshot.select("asin", "snapshot_date", "stock", "open_orders", "lead_days", fold["out"].alias("runout_week"),
+                           F.when(F.col("stock").isNotNull() & F.col("lead_days").isNotNull(), short).alias("units_short"))
+
+
+def stock_runout(spark: SparkSession, base: str, model: str = "p90") -> DataFrame:
+    """Week in which each listing's stock runs out, and the units missing until new stock can arrive."""
+    return runout_of(load_table(spark, base, "forecast_ordered"), model)
+
+
 def stockout_of(inventory: DataFrame) -> DataFrame:
     """Out-of-stock days per listing and month, and the units ordered on them."""
     rows = inventory.filter(F.col("available_inventory").isNotNull())
@@ -424,6 +470,11 @@ def pack_sizes(spark: SparkSession, base: str) -> DataFrame:
     return pack_sizes_of(load_table(spark, base, "product_catalog"))
 
 
+def size_or_title(size, title_size) -> Column:
+    """Bottle size in ml from the SKU master; where that is missing or 0, from the title."""
+    return F.coalesce(F.when(F.col(size) != 0, F.col(size)), title_size)
+
+
 def volumes(df: DataFrame, units: str, bottles: str = "num_bottles", size: str = "size_ml") -> dict:
     """9-litre case and 0.7-litre bottle equivalents of a unit count."""
     litres_ml = F.col(bottles).cast("double") * F.col(size).cast("double") * F.col(units).cast("double")
