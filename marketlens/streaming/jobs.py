@@ -66,7 +66,8 @@ def stream_daily_prices(spark: SparkSession, base: str) -> DataFrame:
 DEAL_SCHEMA = ("asin string, title string, data_type string, timestamp timestamp, data_value double, "
                "year int, month int, day int")
 DURATION_SCHEMA = ("asin string, title string, timestamp timestamp, data_value double, duration_seconds bigint, "
-                   "hours int, minutes int, seconds int, duration string")
+                   "hours int, minutes int, seconds int, duration string, year int, month int, day int")
+LOAD_DAY = ["year", "month", "day"]
 
 
 def deal_durations_stream(spark: SparkSession, folder: str, root: str | None = None,
@@ -95,7 +96,7 @@ def deal_durations_stream(spark: SparkSession, folder: str, root: str | None = N
         starts = first_new.join(before, "asin", "left").select(
             "asin", F.coalesce("_from", "_first_new").alias("_from"))
         window = stored.join(starts, "asin").filter(F.col("timestamp") >= F.col("_from")).drop("_from")
-        prices.deal_durations_of(window).write.mode("overwrite").parquet(
+        prices.deal_durations_of(window, LOAD_DAY).write.mode("overwrite").parquet(
             os.path.join(durations_path, f"_batch={batch_id}"))
 
     query = (deals.writeStream.foreachBatch(process)
@@ -104,7 +105,7 @@ def deal_durations_stream(spark: SparkSession, folder: str, root: str | None = N
     run_to_end(query)
     durations = read_batches(spark, durations_path, DURATION_SCHEMA)
     event = ["asin", "title", "timestamp", "data_value"]
-    return latest_versions(durations, event, ["duration_seconds", "hours", "minutes", "seconds", "duration"]).select(
+    return latest_versions(durations, event + LOAD_DAY, ["duration_seconds", "hours", "minutes", "seconds", "duration"]).select(
         *event, "duration_seconds", "hours", "minutes", "seconds", "duration")
 
 
