@@ -31,6 +31,12 @@ FACTOR = flat.VALUE
 INVERSE = pow(int(flat.BASE), -1, 1 << 64)
 #: Runs of one suffix key beyond this many are compared by window, so that no task gets them all.
 CROWD = 256
+#: Neighbouring windows of a crowd that are compared in one place, so that a repeated stretch stays in few pieces.
+CROWD_WINDOWS = 32
+#: Arriving suffixes are gathered to arrays of this size before they are scanned against the levels.
+LEAST_ARRAY = 1 << 16
+#: Text whose suffixes a task chooses at once.
+SLICE_BYTES = 2 << 20
 
 
 class Hashes:
@@ -136,7 +142,7 @@ def _send_suffixes(length: int, buckets: int):
     bucket of its key; the others are settled and go anywhere."""
 
     def run(batches):
-        for batch in flat.slices(batches):
+        for batch in flat.slices(batches, most_bytes=SLICE_BYTES):
             key, whole, doc, start, count = anchors(*flat.flatten(batch.column("text")), length)
             if not len(key):
                 continue
@@ -158,12 +164,17 @@ FOUND = "doc long, start int, count int, key long, state int"
 
 def _match_suffixes(table: pa.Table) -> pa.Table:
     """Index a bucket batch by batch.  State 0: all windows repeat; 1: to be compared; 2: so too, in a crowd."""
-    index, done = SuffixLevels(), []
+    index, done, arrived, size = SuffixLevels(), [], [np.zeros(0, RUN)], 0
     for runs, settled in zip(table.column("runs"), table.column("settled")):
-        runs = np.frombuffer(runs.as_buffer(), RUN).copy()
+        runs = np.frombuffer(runs.as_buffer(), RUN)
         settled = np.frombuffer(settled.as_buffer(), bool)
         done.append(runs[settled])
-        index.add(runs[~settled])
+        arrived.append(runs[~settled])
+        size += len(arrived[-1])
+        if size >= LEAST_ARRAY:
+            index.add(np.concatenate(arrived))
+            arrived, size = [np.zeros(0, RUN)], 0
+    index.add(np.concatenate(arrived))
     runs = index.all()
     new_key = np.append(True, runs["key"][1:] != runs["key"][:-1])[:len(runs)]
     new_whole = new_key | np.append(True, runs["whole"][1:] != runs["whole"][:-1])[:len(runs)]
@@ -189,7 +200,7 @@ def _send_windows(length: int, buckets: int):
 
     def run(batches):
         for batch in batches:
-            crowd = []
+            crowd, homes = [], []
             docs, texts, runs = batch.column("doc").to_pylist(), batch.column("text"), batch.column("runs")
             rows = ([], [], [], [])
             for i, doc in enumerate(docs):
@@ -202,14 +213,19 @@ def _send_windows(length: int, buckets: int):
                                                     around.to_pybytes())):
                             values.append(x)
                     else:
+                        hashes = Hashes(np.frombuffer(around, np.uint8))
                         windows = np.zeros(count, WINDOW)
-                        windows["hash"] = Hashes(np.frombuffer(around, np.uint8)).all(length)
+                        windows["hash"] = hashes.all(length)
                         windows["doc"], windows["start"] = doc, start + np.arange(count)
                         crowd.append(windows)
+                        # Equal windows hold the chosen suffix at the same place.
+                        suffix = np.array([key]).view(np.uint64)
+                        place = np.flatnonzero(hashes.all(length // 2) == suffix)[0] - np.arange(count)
+                        homes.append(flat.mix(suffix + (place // CROWD_WINDOWS).astype(np.uint64)))
             yield flat.as_table(schema, *(pa.array(x, t) for x, t in zip(rows, schema.types)), pa.nulls(len(rows[0]), pa.binary()))
             if crowd:
                 windows = np.concatenate(crowd)
-                sent = pack(bucket_of(windows["hash"], buckets), windows=windows)
+                sent = pack(bucket_of(np.concatenate(homes), buckets), windows=windows)
                 nothing = sent.num_rows
                 yield flat.as_table(schema, sent.column("bucket"), pa.nulls(nothing, pa.int64()), pa.nulls(nothing, pa.int32()),
                                     pa.nulls(nothing, pa.binary()), sent.column("windows"))
@@ -223,18 +239,17 @@ def _match_windows(length: int):
     def run(table: pa.Table) -> pa.Table:
         held = [unpack(table, "windows", WINDOW)]
         alone = table.filter(pa.compute.is_valid(table.column("doc")))
-        data, offsets = flat.flatten(alone.column("text"))
-        if len(data):
-            row = np.repeat(np.arange(alone.num_rows), np.diff(offsets))
+        for part in flat.slices(alone.to_batches(), most_bytes=SLICE_BYTES // 4, most_rows=1 << 20):
+            data, offsets = flat.flatten(part.column("text"))
             hashes = Hashes(data).all(length)
             begin = np.arange(len(hashes))
-            row = row[:len(hashes)]
+            row = np.repeat(np.arange(part.num_rows), np.diff(offsets))[:len(hashes)]
             inside = begin + length <= offsets[row + 1]
-            windows = np.zeros(int(inside.sum()), WINDOW)
             row, begin = row[inside], begin[inside]
+            windows = np.zeros(len(begin), WINDOW)
             windows["hash"] = hashes[inside]
-            windows["doc"] = alone.column("doc").to_numpy()[row]
-            windows["start"] = alone.column("start").to_numpy()[row] + begin - offsets[row]
+            windows["doc"] = part.column("doc").to_numpy()[row]
+            windows["start"] = part.column("start").to_numpy()[row] + begin - offsets[row]
             held.append(windows)
         windows = np.concatenate(held)
         # The same window may come with two neighbouring suffixes only once: each window has one suffix.
