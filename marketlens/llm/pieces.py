@@ -45,7 +45,6 @@ class PieceModel:
             raise ValueError("the model has no byte pieces, so unknown characters would be lost")
         surface = {i: p.replace(MARK, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.surfaces = [surface.get(i, b"") for i in range(len(model.pieces))]
-        self.longest = max(map(len, self.ids))
         self.unknown = min(self.scores[i] for i in self.ids.values()) - 10
 
 
@@ -62,22 +61,42 @@ def merged(model: PieceModel, text: str) -> list[str]:
     return parts
 
 
+#: Texts encoded together, pieces decoded together and answers kept by a segmenter: they bound a task's memory.
+ENCODED_BYTES = 2 << 20
+DECODED_PIECES = 1 << 18
+KEPT_ANSWERS = 1 << 20
+KEPT_WORDS = 1 << 18
+
+
 class Segmenter:
     """Encodes sorted words, keeping the forward states of the last one."""
 
     def __init__(self, model: PieceModel):
-        self.model, self.follows = model, {}
+        self.model, self.follows, self.known = model, {}, {}
+        # Every ending of a piece, with the piece's id if it is a whole one: a text that is none begins no piece further left.
+        self.endings = {p[i:]: -1 for p in model.ids for i in range(1, len(p))} | model.ids
 
     def _may_follow(self, before: str, piece: str) -> bool:
-        key = (before, piece)
+        first = self.model.ids.get(before)
+        # Numbers take less room than pairs of texts; single characters may be no pieces.
+        key = first << 32 | self.model.ids[piece] if first is not None else f"{before}\0{piece}"
         known = self.follows.get(key)
         if known is None:
+            if len(self.follows) >= KEPT_ANSWERS:
+                self.follows.clear()
             known = self.follows[key] = merged(self.model, before + piece) == [before, piece]
         return known
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        """Piece ids of each word; sorted words share the most work."""
-        ids, scores, longest, by_merges = self.model.ids, self.model.scores, self.model.longest, self.model.merges
+        """Piece ids of each word; sorted words share the most work, and words of earlier calls take none."""
+        fresh = [w for w in words if w not in self.known]
+        if len(self.known) + len(fresh) > KEPT_WORDS:
+            self.known, fresh = {}, words
+        self.known.update(zip(fresh, self._encode_sorted(fresh)))
+        return [self.known[w] for w in words]
+
+    def _encode_sorted(self, words: list[str]) -> list[list[int]]:
+        ids, scores, endings, by_merges = self.model.ids, self.model.scores, self.endings, self.model.merges
         out, previous = [], ""
         starts, best = [0], [0.0]  # where the last piece of each prefix starts, and the prefix's score
         for word in words:
@@ -87,16 +106,20 @@ class Segmenter:
             del starts[shared + 1:], best[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 start, score = end - 1, best[end - 1] + self.model.unknown
-                for begin in range(max(0, end - longest), end):
-                    piece = word[begin:end]
-                    if piece not in ids:
-                        continue
+                begins = []
+                for begin in range(end - 1, -1, -1):
+                    number = endings.get(word[begin:end])
+                    if number is None:
+                        break
+                    if number >= 0:
+                        begins.append((begin, number))
+                for begin, number in reversed(begins):
                     if by_merges:
-                        if begin == 0 or self._may_follow(word[starts[begin]:begin], piece):
+                        if begin == 0 or self._may_follow(word[starts[begin]:begin], word[begin:end]):
                             start = begin
                             break
-                    elif best[begin] + scores[ids[piece]] > score:
-                        start, score = begin, best[begin] + scores[ids[piece]]
+                    elif best[begin] + scores[number] > score:
+                        start, score = begin, best[begin] + scores[number]
                 starts.append(start)
                 best.append(score)
             found, end = [], len(word)
@@ -129,7 +152,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def run(batches):
         segmenter = Segmenter(model)
-        for batch in flat.slices(batches, most_bytes=4 * flat.SLICE_BYTES, most_rows=1 << 20):
+        for batch in flat.slices(batches, most_bytes=ENCODED_BYTES):
             text, offsets = flat.flatten(batch.column("text"))
             filled = np.diff(offsets) > 0
             # Every text but the empty one gets a mark in front.
@@ -159,6 +182,17 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def _slices_of_pieces(batches):
+    """Cut batches so that each piece of them holds few enough ids; a longer list stands alone."""
+    for batch in batches:
+        ends = np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(batch.column("pieces")), 0).to_numpy(), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            upto = max(int(np.searchsorted(ends, (ends[at - 1] if at else 0) + DECODED_PIECES, "right")), at + 1)
+            yield batch.slice(at, upto - at)
+            at = upto
+
+
 def decode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the UTF-8 bytes that ``pieces`` stand for, to ``docs``.
 
@@ -172,7 +206,7 @@ def decode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     starts = np.cumsum(sizes) - sizes
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices_of_pieces(batches):
             lists = batch.column("pieces")
             counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy()
             ids = lists.flatten().to_numpy()
