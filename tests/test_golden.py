@@ -32,7 +32,7 @@ def test_geocoding_one_row_per_report_row(spark):
         "asin string, ean bigint, product_title string, start_date date, plz string, city string, state string, "
         "shipped_revenue string, shipped_units string")
     postal = spark.createDataFrame([("28199", 53.0618, 8.79), ("28199", 53.0618, 8.79), ("10115", 52.53, 13.38)],
-                                   "plz string, latitude double, longitude double")
+                                   "postal_codes string, latitude double, longitude double")
     out = geography.stage_geographic_sales(regional, postal).collect()
     assert len(out) == 6
     hit = [r for r in out if r.shipped_revenue == pytest.approx(197.47)][0]
