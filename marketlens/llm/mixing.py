@@ -51,7 +51,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, slots: int = 5000, part: in
     ``docs`` has ``doc_id`` and ``source``; ``weights`` has ``source`` and a positive ``weight``, one row for
     each source; sources without one get the least weight given, and none counts as less than one row of the
     corpus.  A block is the corpus's rows divided by ``slots``.  Returns ``docs``
-    with ``slot`` (the block's turn in the mix) and ``position`` (long, unique; order by it to read the mix);
+    with ``slot`` (the block's turn in the mix) and ``position`` (long, from 0 without gaps; order by it to read the mix);
     existing columns of these names are replaced.  No row is dropped or repeated: once a source is
     used up its slots stay empty, and the others keep their proportions.  A null source counts as a
     source named by the empty text.  Equal rows get neighbouring places in an arbitrary order.
@@ -100,5 +100,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, slots: int = 5000, part: in
              .withColumn("slot", F.col("_cycle") * slots + F.col("_slot")))
     # A shared slot holds a block's rows by weight, and at most one more of each source.
     place = F.expr("row_number() over (partition by slot order by _due, _source, doc_id) - 1") if sharing else F.col("_rank") % block
-    return (mixed.withColumn("position", F.col("slot") * (block + sharing) + place)
-            .drop("_source", "_part", "_row", "_before", "_rank", "_weight", "_queue", "_share", "_due", "_block", "_cycle", "_turn", "_slot"))
+    mixed = mixed.withColumn("_place", place)
+    # A slot begins after all rows of the slots before it, which are added up within cycles and over them.
+    sizes = mixed.groupBy("_cycle", "slot").agg(F.count("*").alias("_n"))
+    cycles = sizes.groupBy("_cycle").agg(F.sum("_n").alias("_n")).selectExpr(
+        "_cycle", "coalesce(sum(_n) over (order by _cycle rows between unbounded preceding and 1 preceding), 0) as _earlier")
+    begins = sizes.selectExpr(
+        "_cycle", "slot", "coalesce(sum(_n) over (partition by _cycle order by slot rows between unbounded preceding and 1 preceding), 0) as _begin"
+    ).join(cycles, "_cycle").selectExpr("slot", "_earlier + _begin as _begin")
+    return (mixed.join(begins, "slot").withColumn("position", F.col("_begin") + F.col("_place"))
+            .select(*docs.drop("_source", "_part").columns, "slot", "position"))

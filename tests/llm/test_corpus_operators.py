@@ -163,6 +163,14 @@ def test_mix_keeps_every_one_of_many_sources(spark):
     assert len({r.source for r in got[:12_200]}) > 5900  # each has had its first turn when half is read
 
 
+@pytest.mark.parametrize("slots", [50, 333])
+def test_mix_numbers_every_row_once_whatever_the_shares(spark, slots):
+    docs = spark.range(20_350).selectExpr("id as doc_id", "if(id < 350, 'rare', concat('site', id % 20)) as source", "id % 7 as note")
+    got = mixing.mix_sources(docs, mixing.balanced_weights(docs, 1.0), slots=slots)
+    assert got.columns == ["doc_id", "source", "note", "slot", "position"]
+    assert sorted(r.position for r in got.collect()) == list(range(20_350))
+
+
 def test_corpus_keeps_the_order_of_the_mix(spark, scratch_path, monkeypatch, piece_file):
     monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(piece_file))
     rows = [(i, "big" if i % 10 else "small", "en", f"text {i}") for i in range(1000)]
