@@ -4,7 +4,7 @@ for the marketing dashboard."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import parse_dotted_date, parse_short_date
@@ -237,6 +237,31 @@ def campaign_scenarios(spark: SparkSession, base: str) -> DataFrame:
     return scenarios_for(spark, base)
 
 
+def change_effects_of(days: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Spend and return of each configuration of a campaign, and their change against the one before.
+
+    Days are summed for each scenario first, so the window sees one row a scenario.
+    """
+    sums = (scenarios.join(days, ["campaign_name", "start_date"]).groupBy("campaign_name", "scenario")
+            .agg(F.min("start_date").alias("first_date"), F.max("start_date").alias("last_date"), F.count("*").alias("days"),
+                 exact_sum("cost_of_campaign").alias("cost"), exact_sum("marketing_campaign_revenue").alias("revenue"),
+                 F.sum("marketing_campaign_orders").alias("orders"))
+            .withColumn("roas", F.when(F.col("cost") != 0, F.col("revenue") / F.col("cost"))))
+    order = Window.partitionBy("campaign_name").orderBy("scenario")
+
+    def change(value):
+        return value - F.lag(value).over(order)
+
+    return sums.select("*", change(F.col("cost") / F.col("days")).alias("cost_per_day_change"),
+                       change(F.col("revenue") / F.col("days")).alias("revenue_per_day_change"),
+                       change(F.col("roas")).alias("roas_change"))
+
+
+def campaign_change_effects(spark: SparkSession, base: str) -> DataFrame:
+    """What each change of a campaign's configuration did to its spend and return."""
+    return change_effects_of(campaign_days(spark, base), scenarios_for(spark, base))
+
+
 def analytics_of(keyword_rows: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Keyword performance rows tagged with their campaign's scenario."""
     rows = keyword_rows.filter(F.col("type_advertisement").isNotNull() & F.col("match_type").isNotNull())

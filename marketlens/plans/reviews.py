@@ -13,6 +13,7 @@ from marketlens.operators.calendar import parse_long_dates
 from marketlens.operators.cleaning import drop_header_rows
 from marketlens.operators.enrich import enrich_incremental
 from marketlens.operators.joins import latest_per_key
+from marketlens.operators.windows import top_n_per_group
 from marketlens.plans.products import listing_hierarchy_of
 from marketlens.sources.io import load_table
 
@@ -96,6 +97,30 @@ def review_rating_monthly(spark: SparkSession, base: str) -> DataFrame:
     return review_rating_monthly_of(review_report(spark, base))
 
 
+def complaint_words_of(report: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` words of each brand that are most typical of its bad reviews (one or two stars) against its good ones.
+
+    A word counts once a review.  Counts of one are added on both sides, so that words never seen in good reviews compare too.
+    """
+    def words(text):
+        return F.transform(F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"(\p{L}+)")), F.lower)
+
+    bad, good = F.col("rating").isin(1, 2), F.col("rating").isin(4, 5)
+    said = (report.filter(bad | good)
+            .select(F.col("prodh4_description").alias("brand"), bad.alias("bad"),
+                    F.explode(F.array_distinct(F.concat(words("review_title"), words("review_body")))).alias("word")))
+    counts = (said.groupBy("brand", "word").agg(F.count_if("bad").alias("bad_reviews"), F.count_if(~F.col("bad")).alias("good_reviews"))
+              .filter("bad_reviews > 0"))
+    typical = (F.col("bad_reviews") + 1) / (F.col("good_reviews") + 1)
+    ranked = top_n_per_group(counts, ["brand"], [typical.desc(), F.col("bad_reviews").desc(), F.col("word")], n, "word")
+    return ranked.select("brand", "rank", "word", "bad_reviews", "good_reviews")
+
+
+def review_complaints(spark: SparkSession, base: str) -> DataFrame:
+    """What customers complain about: the words that set each brand's bad reviews apart."""
+    return complaint_words_of(review_report(spark, base))
+
+
 def reviewer_reach_of(report: DataFrame, pages: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact review count and approximate distinct authors per listing and year."""
     authors = pages.filter(F.col("author_url").isNotNull()).select("id_review", "author_url").distinct()
