@@ -14,6 +14,10 @@ from marketlens.session import cut_lineage
 from marketlens.sources import load_table
 
 
+#: Characters in UTF-8, of one to four bytes.
+UTF8 = r"[\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the string-kernel machine finds toxic."""
     machine = toxicity.train_toxicity(queries.labelled_texts(docs, load_table(spark, folder, "labels")))
@@ -33,8 +37,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 200 bytes or more that occur twice; characters that a cut splits go whole."""
     left = suffixes.remove_repeats(docs.filter("doc_id is not null"))
-    text = F.when(F.col("n_removed") == 0, F.col("kept_bytes").cast("string")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("�"), F.lit("")))
+    # Taken as one character a byte, what is left keeps its whole UTF-8 characters and loses the halves.
+    whole = F.regexp_replace(F.decode("kept_bytes", "ISO-8859-1"), f"(?s)({UTF8})|.", "$1")
+    text = F.when(F.col("n_removed") == 0, F.col("kept_bytes").cast("string")).otherwise(F.encode(whole, "ISO-8859-1").cast("string"))
     cut = docs.drop("text", "n_chars").join(left.select("doc_id", text.alias("text")), "doc_id")
     return (cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
             .unionByName(docs.filter("doc_id is null")))
