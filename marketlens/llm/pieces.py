@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding by shared-prefix Viterbi.
 
-A text is cut into marked words: white-space marks and what follows them.  Each task sorts its
+A text is cut into marked words: white-space marks and what follows them, cut further where no piece of the
+vocabulary could join two characters, as between a word and most signs.  Each task sorts its
 distinct marked words, which is a depth-first walk of their trie, and extends one table of
 forward states character by character; a word starts from the states of the prefix that it
 shares with the word before it.
@@ -39,25 +40,36 @@ class PieceModel:
             raise ValueError("the model changes texts before it encodes them, so they would not come back whole")
         self.merges = model.trainer_spec.model_type == 2
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == NORMAL}
+        self.pieces = [p.piece for p in model.pieces]
         self.scores = [p.score for p in model.pieces]
+        self.score_of = {p: self.scores[i] for p, i in self.ids.items()}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == BYTE}
         if len(self.bytes) < 256:
             raise ValueError("the model has no byte pieces, so unknown characters would be lost")
         surface = {i: p.replace(MARK, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.surfaces = [surface.get(i, b"") for i in range(len(model.pieces))]
         self.unknown = min(self.scores[i] for i in self.ids.values()) - 10
+        # Texts may be cut before a character wherever no piece holds the two bytes on either side.
+        self.cuts = np.ones((256, 256), bool)
+        self.cuts[:, 0x80:0xC0] = False
+        # White space may stand in a text as a space or as the mark itself, also side by side.
+        spelt = [" " + MARK + " ", *self.ids, *(p.replace(MARK, " ") for p in self.ids)]
+        held = np.frombuffer("\0".join(spelt).encode(), np.uint8)
+        self.cuts[held[:-1], held[1:]] = False
 
 
 def merged(model: PieceModel, text: str) -> list[str]:
     """The text's pieces by merging the best-scored neighbours until none is in the vocabulary."""
-    parts = list(text)
-    while len(parts) > 1:
-        best = max(((model.scores[model.ids[a + b]], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in model.ids),
-                   default=None)
-        if best is None:
-            break
-        i = -best[1]
+    parts, score, never = list(text), model.score_of.get, -float("inf")
+    pairs = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+    while pairs and (best := max(pairs)) > never:
+        i = pairs.index(best)
         parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        del pairs[i]
+        if i:
+            pairs[i - 1] = score(parts[i - 1] + parts[i], never)
+        if i < len(pairs):
+            pairs[i] = score(parts[i] + parts[i + 1], never)
     return parts
 
 
@@ -76,15 +88,12 @@ class Segmenter:
         # Every ending of a piece, with the piece's id if it is a whole one: a text that is none begins no piece further left.
         self.endings = {p[i:]: -1 for p in model.ids for i in range(1, len(p))} | model.ids
 
-    def _may_follow(self, before: str, piece: str) -> bool:
-        first = self.model.ids.get(before)
-        # Numbers take less room than pairs of texts; single characters may be no pieces.
-        key = first << 32 | self.model.ids[piece] if first is not None else f"{before}\0{piece}"
-        known = self.follows.get(key)
-        if known is None:
-            if len(self.follows) >= KEPT_ANSWERS:
-                self.follows.clear()
-            known = self.follows[key] = merged(self.model, before + piece) == [before, piece]
+    def _may_follow(self, before: int, piece: int) -> bool:
+        """Whether merging leaves the two pieces as they are; the answer is kept."""
+        if len(self.follows) >= KEPT_ANSWERS:
+            self.follows.clear()
+        pair = [self.model.pieces[before], self.model.pieces[piece]]
+        known = self.follows[before << 32 | piece] = merged(self.model, "".join(pair)) == pair
         return known
 
     def encode(self, words: list[str]) -> list[list[int]]:
@@ -96,39 +105,43 @@ class Segmenter:
         return [self.known[w] for w in words]
 
     def _encode_sorted(self, words: list[str]) -> list[list[int]]:
-        ids, scores, endings, by_merges = self.model.ids, self.model.scores, self.endings, self.model.merges
+        scores, ending, follows, by_merges = self.model.scores, self.endings.get, self.follows.get, self.model.merges
         out, previous = [], ""
-        starts, best = [0], [0.0]  # where the last piece of each prefix starts, and the prefix's score
+        # Of each prefix: where its last piece starts, that piece (-1 for an unknown character), and the prefix's score.
+        starts, last, best = [0], [-1], [0.0]
         for word in words:
             shared, most = 0, min(len(word), len(previous))
             while shared < most and word[shared] == previous[shared]:
                 shared += 1
-            del starts[shared + 1:], best[shared + 1:]
+            del starts[shared + 1:], last[shared + 1:], best[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                start, score = end - 1, best[end - 1] + self.model.unknown
-                begins = []
-                for begin in range(end - 1, -1, -1):
-                    number = endings.get(word[begin:end])
-                    if number is None:
-                        break
+                start, piece, score = end - 1, -1, best[end - 1] + self.model.unknown
+                begins, begin = [], end - 1
+                while begin >= 0 and (number := ending(word[begin:end])) is not None:
                     if number >= 0:
                         begins.append((begin, number))
+                    begin -= 1
                 for begin, number in reversed(begins):
                     if by_merges:
-                        if begin == 0 or self._may_follow(word[starts[begin]:begin], word[begin:end]):
-                            start = begin
+                        before = last[begin]
+                        # Nothing merges with an unknown character.
+                        fits = before < 0 or follows(before << 32 | number)
+                        if fits is None:
+                            fits = self._may_follow(before, number)
+                        if fits:
+                            start, piece = begin, number
                             break
                     elif best[begin] + scores[number] > score:
-                        start, score = begin, best[begin] + scores[number]
+                        start, piece, score = begin, number, best[begin] + scores[number]
                 starts.append(start)
+                last.append(piece)
                 best.append(score)
             found, end = [], len(word)
             while end:
-                piece = word[starts[end]:end]
-                if piece in ids:
-                    found.append(ids[piece])
+                if last[end] >= 0:
+                    found.append(last[end])
                 else:
-                    found.extend(self.model.bytes[b] for b in reversed(piece.encode()))
+                    found.extend(self.model.bytes[b] for b in reversed(word[starts[end]:end].encode()))
                 end = starts[end]
             out.append(found[::-1])
             previous = word
@@ -161,8 +174,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
             inside = np.ones(len(data), bool)
             inside[begins[:-1][filled]] = False
             data[inside] = text
-            space = data == 32
-            first = space & ~np.append(False, space[:-1])
+            first = np.append(False, model.cuts[data[:-1], data[1:]])[:len(data)]
             first[begins[:-1][filled]] = True
             starts = np.flatnonzero(first)
             _, example, which = np.unique(flat.hash_words(data, starts, skip=NO_BYTE), return_index=True, return_inverse=True)
