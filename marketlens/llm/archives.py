@@ -160,6 +160,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, packa
     return cut_lineage(pages.mapInArrow(run, "path string, records long"), "archive_paths")
 
 
+#: Up to this many packages are read by a task each; of more, a task reads eight.
+PACKAGE_TASKS = 1000
 RECORD = ("page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long")
 
 
@@ -189,7 +191,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     if rows:
                         yield _rows(rows)
 
-    return archives.select("path").repartition(F.col("path")).mapInArrow(run, RECORD)
+    # A few bytes of paths stand for whole packages, so the number of tasks follows from the number of packages.
+    packages = archives.count()
+    return archives.select("path").repartition(max(1, min(packages, PACKAGE_TASKS), packages // 8)).mapInArrow(run, RECORD)
 
 
 def _rows(rows: list[dict]) -> pa.RecordBatch:

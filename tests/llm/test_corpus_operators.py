@@ -238,3 +238,12 @@ def test_empty_tables(spark, docs, piece_file):
                mixing.mix_sources(none.withColumn("source", F.lit("a")), none.select(F.lit("a").alias("source"), F.lit(1.0).alias("weight"))),
                vectors.near_duplicate_vectors(none.selectExpr("doc_id as vec_id", "array(1.0D) as embedding", "1 as label"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_repeats_leave_whole_characters(spark):
+    # Both characters before it end in the same byte, so the repeat begins within them; it ends with the space.
+    shared = "ä" * 150
+    docs = spark.createDataFrame([(1, "x \ufffd é" + shared + " end 🙂", 0, "s"), (2, "y ©" + shared + " fin", 0, "s"), (3, "\ufffd", 0, "s"), (4, None, 0, "s")],
+                                 "doc_id long, text string, n_chars long, source string")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
+    assert got == {1: ("x \ufffd end 🙂", 9), 2: ("y fin", 5), 3: ("\ufffd", 1), 4: (None, None)}
