@@ -42,6 +42,15 @@ def test_components_match_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("marks", [4, 1 << 21])
+def test_texts_read_again_are_those_wanted(spark, docs, texts, marks, monkeypatch):
+    monkeypatch.setattr(jaccard, "MARKS", marks)
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    wanted = spark.createDataFrame([(i, i * 10) for i in (2, 5, 64, 1000)], "doc_id long, node long")
+    got = {(r.doc_id, bytes(r.text).decode(), r.node) for r in jaccard.texts_of(rows, wanted).collect()}
+    assert got == {(i, t, i * 10) for i, t in texts if i in (2, 5, 64)}
+
+
 @pytest.mark.parametrize("crowd", [1, 256])
 def test_repeats_match_all_windows(docs, texts, crowd, monkeypatch):
     monkeypatch.setattr(suffixes, "CROWD", crowd)
