@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.baselines import year_later
+from marketlens.session import deal_out
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -55,8 +56,8 @@ def merge_feeds(frames: dict[str, DataFrame], keys: Sequence[str], measures: dic
     """Merge daily feeds into one row per key, keeping keys found in only one feed.
 
     Written as a tagged union and one aggregate instead of a chain of full outer
-    joins: each feed is shuffled once, partial aggregation runs map-side, and a
-    key found in one feed only needs no NULL-padding join.  ``measures`` maps a
+    joins: each feed is shuffled once, and a key found in one feed only needs no
+    NULL-padding join.  ``measures`` maps a
     feed to its summed columns; ``prefer`` lists ``(column, feed)`` attributes
     taken from that feed first (greatest value), then from the others in order.
     ``in_<feed>`` flags are 1 when the feed has the key.
@@ -86,7 +87,7 @@ def merge_feeds(frames: dict[str, DataFrame], keys: Sequence[str], measures: dic
     for c in pref_cols:
         order = [feed for col, feed in prefer if col == c] + [f for f in frames if (c, f) not in prefer]
         aggs.append(F.coalesce(*[F.max(F.when(F.col("_feed") == f, F.col(c))) for f in order]).alias(c))
-    return union.groupBy(*keys).agg(*aggs)
+    return deal_out(union, *keys).groupBy(*keys).agg(*aggs)
 
 
 def lookup_year_earlier(daily: DataFrame, keys: Sequence[str], date_col: str, measures: dict[str, str],
@@ -115,7 +116,7 @@ def lookup_year_earlier(daily: DataFrame, keys: Sequence[str], date_col: str, me
                      *[F.when(usable, F.col(c).cast("double")).alias(f"_ly_{c}") for c in src],
                      *[F.lit(None).cast(daily.schema[c].dataType).alias(c) for c in carry])
     both = daily.select(*keys, F.inline(F.array(as_is, later))).filter(F.col("_day").isNotNull())
-    out = (both.groupBy(*keys, F.col("_day").alias(date_col))
+    out = (deal_out(both, *keys, "_day").groupBy(*keys, F.col("_day").alias(date_col))
            .agg(F.max("_cur").alias("_cur"),
                 *[F.sum(c).alias(c) for c in src],
                 *[F.sum(f"_ly_{c}").alias(measures[c]) for c in src],

@@ -18,6 +18,7 @@ from marketlens.operators.baselines import as_date, derive_baselines, year_earli
 from marketlens.operators.calendar import add_calendar
 from marketlens.operators.joins import latest_per_key, lookup_year_earlier, merge_feeds
 from marketlens.operators.windows import flag_latest_periods, top_n_per_group
+from marketlens.session import deal_out
 from marketlens.sources.io import load_table
 from marketlens.sources.schemas import forecast_week_columns
 
@@ -42,8 +43,7 @@ def stage_ordered_sales(raw: DataFrame, keep=()) -> DataFrame:
     ``keep`` names raw attribute columns (such as ``ean``) carried through as
     they are.
     """
-    rows = raw.filter(F.col("start_date").isNotNull()).dropDuplicates()
-    typed = rows.select(
+    typed = ordered_rows(raw).select(
         "asin", "start_date", *keep,
         measure("ordered_revenue").alias("ordered_revenue"),
         measure("ordered_units", "int").alias("ordered_units"),
@@ -122,7 +122,7 @@ def collapse_shipped(raw: DataFrame, rates=()) -> DataFrame:
     rows = raw.filter(F.col("start_date").isNotNull())
     sums = {c: t for c, t in _SHIPPED_MEASURES.items() if c in raw.columns}
     typed = rows.select(*DAY_KEYS, *[measure(c, t).alias(c) for c, t in sums.items()], *[measure(c).alias(c) for c in rates])
-    return typed.groupBy(*DAY_KEYS).agg(*[F.sum(c).alias(c) for c in sums], *[F.avg(c).alias(c) for c in rates])
+    return deal_out(typed, *DAY_KEYS).groupBy(*DAY_KEYS).agg(*[F.sum(c).alias(c) for c in sums], *[F.avg(c).alias(c) for c in rates])
 
 
 def catalog_attributes(catalog: DataFrame) -> DataFrame:

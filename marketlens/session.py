@@ -57,6 +57,15 @@ def cut_lineage(df, name: str = "lineage"):
     return spark.read.schema(df.schema).parquet(path)
 
 
+def deal_out(df, *keys):
+    """Partition rows by ``keys`` into as many partitions as the session's shuffles have.
+
+    Adaptive execution merges the partitions of other shuffles up to a size, which it takes after compression.
+    Rows of exports compress so well that aggregates in one task would then hold many times that size.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job``'s state over one source folder, under the checkpoint root.
 
