@@ -60,3 +60,12 @@ def test_timeline_rows_have_their_tag_and_type_once(spark):
         ("data_year", "CUSTOMER RETURN", 3.0), ("data_year", "FREE REPLACEMENTS", 1.0),
         ("graph", "AVAILABLE INVENTORY", 7.0), ("graph", "NEW", 9.5), ("graph", "ORDERED_REVENUE", 10.0),
         ("graph", "ORDERED_REVENUE_LY", 8.0), ("marketing", "", 0.0)]
+
+
+def test_ledger_lines_are_summed_before_they_are_matched(spark):
+    book = spark.createDataFrame([], "fiscal_period date, sales_org string, distribution_channel string, division string, "
+                                     "customer string, material string, version string, measure string, value double, volume double")
+    customers = book.select("sales_org", "distribution_channel", "division", "customer", book.material.alias("customer_name"))
+    skus = book.select("material", book.version.alias("material_description"), book.measure.alias("brand"))
+    plan = ledger.stage_shipment_financials(book, customers, skus, ["C1"])._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Join Inner") < plan.index("Aggregate [fiscal_period")
