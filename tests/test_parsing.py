@@ -75,3 +75,7 @@ def test_header_rows_and_review_fields(spark):
     assert set(got) == {"R1", "R2"}
     assert (got["R1"].likes, got["R1"].verified_buy, got["R1"].rating) == (12, 1, 4)
     assert (got["R2"].likes, got["R2"].verified_buy, got["R2"].review_date) == (0, 0, None)
+
+
+def test_measures_are_read_without_regular_expressions(spark):
+    assert "regexp" not in str(measure("t"))
