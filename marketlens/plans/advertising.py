@@ -18,6 +18,7 @@ from marketlens.operators.sets import union_tagged
 from marketlens.operators.windows import global_row_number, number_runs
 from marketlens.plans.products import listing_hierarchy_of
 from marketlens.plans.retail import daily_ordered
+from marketlens.session import cut_lineage
 from marketlens.sources.io import load_table
 
 # The reporting period left out of campaign reports (inclusive bounds).
@@ -123,7 +124,8 @@ def split_paid_organic(ads: DataFrame, sales: DataFrame) -> DataFrame:
 
 def campaign_sales_of(products: DataFrame, summary: DataFrame, ordered_raw: DataFrame) -> DataFrame:
     ads = stage_product_days(products, stage_campaign_days(summary))
-    return split_paid_organic(ads, daily_ordered(ordered_raw))
+    # Paid and organic rows both need the sales; stored, the wide export rows are compared once and in tasks of their own.
+    return split_paid_organic(ads, cut_lineage(daily_ordered(ordered_raw), "daily_ordered"))
 
 
 def campaign_sales(spark: SparkSession, base: str) -> DataFrame:

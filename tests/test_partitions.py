@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.aggregates import distinct_rows
 from marketlens.operators.joins import lookup_year_earlier, merge_feeds
+from marketlens.plans import advertising, sales
 from marketlens.plans.retail import collapse_shipped
 from tests.rows import d, export_frame
 
@@ -27,3 +28,15 @@ def test_partitions_are_not_merged(spark, step):
     rows = step(spark)
     assert rows.count() == 40
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_days_with_actual_values_are_stored_before_they_are_used_again(spark):
+    rows = days(spark).withColumns({"v_ly": F.lit(1.0), "signal": F.lit(1.0)})
+    filled = sales._mask_and_fill(rows, ["signal"], {"v": "v_ly"}, "2017-06-29", 2018)
+    assert filled.count() == 40
+    assert all("actual_days" in f for f in filled.inputFiles()) and filled.inputFiles()
+
+
+def test_export_rows_are_compared_apart_from_paid_and_organic_sales(spark, odd_dir):
+    read = advertising.campaign_sales(spark, odd_dir).inputFiles()
+    assert any("daily_ordered" in f for f in read) and not any("ordered_report" in f for f in read)
