@@ -18,7 +18,7 @@ from marketlens.operators.sets import union_tagged
 from marketlens.operators.windows import global_row_number, number_runs
 from marketlens.plans.products import listing_hierarchy_of
 from marketlens.plans.retail import daily_ordered
-from marketlens.session import cut_lineage
+from marketlens.session import cut_lineage, deal_out
 from marketlens.sources.io import load_table
 
 # The reporting period left out of campaign reports (inclusive bounds).
@@ -105,6 +105,7 @@ def split_paid_organic(ads: DataFrame, sales: DataFrame) -> DataFrame:
     organic row is derived from the paid rows by one aggregate, so sales are
     joined once.
     """
+    sales = deal_out(sales, "asin", "start_date")
     price = F.try_divide(F.col("_sales_revenue"), F.col("_sales_units"))
     paid = (ads.select("asin", "start_date", "campaign_name", "status",
                        F.col("marketing_campaign_revenue").cast("double").alias("revenue"))

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+#: Rows of the tables read that stand for one partition of :func:`deal_out`.
+ROWS_A_PARTITION = 50_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -57,13 +61,22 @@ def cut_lineage(df, name: str = "lineage"):
     return spark.read.schema(df.schema).parquet(path)
 
 
+def rows_read(df) -> int:
+    """Rows in the Parquet files below ``df``, taken from their footers."""
+    files = [unquote(f) for f in df.inputFiles() if f.endswith(".parquet")]
+    # Counting needs no column, so any schema will do for tables of several kinds.
+    return df.sparkSession.read.schema("none int").parquet(*files).count() if files else 0
+
+
 def deal_out(df, *keys):
-    """Partition rows by ``keys`` into as many partitions as the session's shuffles have.
+    """Partition rows by ``keys`` into as many partitions as the session's shuffles have, and more for large tables.
 
     Adaptive execution merges the partitions of other shuffles up to a size, which it takes after compression.
     Rows of exports compress so well that aggregates in one task would then hold many times that size.
+    A fixed number of partitions would let each task's memory grow with the tables.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    fewest = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(fewest, rows_read(df) // ROWS_A_PARTITION), *keys)
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import session
 from marketlens.operators.aggregates import distinct_rows
 from marketlens.operators.joins import lookup_year_earlier, merge_feeds
 from marketlens.plans import advertising, sales
@@ -30,6 +31,14 @@ def test_partitions_are_not_merged(spark, step):
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_partitions_grow_with_the_tables_read(spark, scratch_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_A_PARTITION", 2)
+    days(spark).write.parquet(f"{scratch_path}/with space/days.parquet")
+    rows = distinct_rows(spark.read.parquet(f"{scratch_path}/with space/days.parquet"), KEYS)
+    assert rows.count() == 40
+    assert rows.rdd.getNumPartitions() == 20
+
+
 def test_days_with_actual_values_are_stored_before_they_are_used_again(spark):
     rows = days(spark).withColumns({"v_ly": F.lit(1.0), "signal": F.lit(1.0)})
     filled = sales._mask_and_fill(rows, ["signal"], {"v": "v_ly"}, "2017-06-29", 2018)
