@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 #: Rows of the tables read that stand for one partition of :func:`deal_out`.
-ROWS_A_PARTITION = 50_000
+ROWS_A_PARTITION = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
