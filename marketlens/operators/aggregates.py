top_listings_by_month: compare report rows by a digest

Symptom: top_listings_by_month wrote 69 MB of shuffle for 15 MB of ordered_report.
Evidence: 65 MB of it were whole rows of 28 columns, moved only to drop exact repeats; the ranking needs three of the columns.
Fix: distinct_rows can return chosen columns; the others are moved as 128 bits of their SHA-256, so rows that differ anywhere still count apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 211 -> 258 s, shuffle 0.86 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 104 -> 102 MB; at 6 GB of input CPU 547 -> 473 s, shuffle 5.08 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 180 -> 109 MB; with hot keys, at 1 GB of input CPU 248 -> 230 s, shuffle 0.89 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -6,22 +6,38 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import deal_out
 
 
-def distinct_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits of the SHA-256 of a row's text, whole-number and date columns: equal only for equal values.
+
+    Each value follows its length, and NULL is a mark of its own, so no two rows give the same text.
+    """
+    texts = [F.col(c).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.left(F.sha2(F.concat(*parts), 256), F.lit(32)))
+
+
+def distinct_rows(df: DataFrame, keys: Sequence[str] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop exact repeated rows.
 
     With ``keys``, rows are first hash-partitioned on them: the dedupe and any
     later aggregate on the same keys then share that one shuffle, since a
     partitioning on a subset of the columns satisfies both.
+
+    With ``columns``, each distinct row comes with only these and the keys.  Its
+    other columns still tell rows apart, but are shuffled as a digest.
     """
+    if columns is not None:
+        kept = list(dict.fromkeys([*(keys or ()), *columns]))
+        df = df.select(*kept, row_digest([c for c in df.columns if c not in kept]).alias("_others"))
     if keys:
         df = deal_out(df, *keys)
-    return df.dropDuplicates()
+    return df.dropDuplicates().drop("_others")
 
 
 def dedupe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -28,13 +28,14 @@ DAY_KEYS = ("asin", "start_date")
 # ---------------------------------------------------------------- ordered feed
 
 
-def ordered_rows(raw: DataFrame) -> DataFrame:
+def ordered_rows(raw: DataFrame, columns=None) -> DataFrame:
     """Distinct ordered-report rows that carry a report day.
 
     Rows are partitioned by listing-day before the dedupe, so the per-day sums
-    that follow need no second shuffle.
+    that follow need no second shuffle.  ``columns`` names those needed besides
+    the listing-day, which spares shuffling the others; by default all are kept.
     """
-    return distinct_rows(raw.filter(F.col("start_date").isNotNull()), DAY_KEYS)
+    return distinct_rows(raw.filter(F.col("start_date").isNotNull()), DAY_KEYS, columns)
 
 
 def stage_ordered_sales(raw: DataFrame, keep=()) -> DataFrame:
@@ -507,7 +508,7 @@ def top_listings_of(raw: DataFrame, n: int = 10) -> DataFrame:
     Revenue is summed in decimal arithmetic, so ties and ranks never depend on
     the order in which partial sums meet.
     """
-    rows = ordered_rows(raw)
+    rows = ordered_rows(raw, ["ordered_revenue"])
     monthly = (rows.select("asin", F.year("start_date").alias("year"), F.month("start_date").alias("month"),
                            measure("ordered_revenue").alias("ordered_revenue"))
                .groupBy("asin", "year", "month")

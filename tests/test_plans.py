@@ -1,5 +1,7 @@
 """Plan shape: pushed-down filters, pruned scans, no Cartesian products, no Python in SQL jobs."""
 
+import re
+
 from marketlens.plans import advertising, prices, retail
 
 
@@ -40,3 +42,8 @@ def test_single_pass_designs_scan_their_input_once(spark, sf001):
 def test_dedupe_and_daily_sum_share_one_shuffle(spark, sf001):
     text = plan_text(retail.ordered_last_year(spark, sf001))
     assert text.count("Exchange hashpartitioning") <= 2
+
+
+def test_top_listings_compare_rows_without_shuffling_every_column(spark, sf001):
+    text = plan_text(retail.top_listings_by_month(spark, sf001))
+    assert "_others" in text and not re.search(r"HashAggregate\(keys=\[[^]]*brand#", text)

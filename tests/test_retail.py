@@ -47,6 +47,17 @@ def test_shipped_baseline_golden_and_duplicate_lines(spark):
     assert rows["BX00000003"].ean is None
 
 
+def test_top_listings_sum_rows_that_differ_in_any_column(spark):
+    day = {"asin": "BX00000001", "start_date": d("2018-06-23"), "end_date": d("2018-06-23"), "ordered_revenue": "€1.00"}
+    rows = [day, day | {"brand": ""}, day | {"brand": "-"}, day | {"brand": "ab", "subcategory": "c"},
+            day | {"brand": "a", "subcategory": "bc"}, day | {"subcategory": "-"}, day | {"ean": 1}, day | {"upc": "1"},
+            day | {"end_date": d("2018-06-24")}, day | {"ordered_revenue": None}]
+    undated = [day | {"start_date": None}]
+    other = [day | {"asin": "BX00000002", "ordered_revenue": "UNKNOWN"}]
+    top = retail.top_listings_of(export_frame(spark, "ordered_report", rows + rows + undated + other)).collect()
+    assert [tuple(r) for r in top] == [(2018, 6, 1, "BX00000001", 9.0)]
+
+
 def test_feed_merge_keeps_one_sided_days(spark):
     o = export_frame(spark, "ordered_report", [
         {"asin": "BX00000001", "start_date": d("2019-01-01"), "ordered_revenue": "€5.00", "product_title": "o"}])
