brand_month_vs_last_year: find the report's months first

Symptom: brand_month_vs_last_year wrote 91 MB of shuffle for 32 MB of input, and the amount grew with every year of history.
Evidence: all days were deduplicated, merged and paired with the day a year earlier before all but the latest twelve months were dropped.
Fix: the twelve months are found first from the report dates; only their days and those a year earlier are read from the reports, and only pairs in those months are shuffled.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 347 -> 324 s, shuffle 1.13 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 796 -> 585 s, shuffle 6.96 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.23 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 178 -> 107 MB; with hot keys, at 1 GB of input CPU 326 -> 335 s, shuffle 1.16 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -24,19 +24,22 @@ def brand_month_vs_last_year_of(merged: DataFrame, hierarchy: DataFrame, months:
     """Ordered and shipped revenue per brand and month, beside the same listing-days a year earlier.
 
     ``report_days`` (a ``start_date`` column) names the days whose months
-    count; by default the merged feed's own days.  Passing the raw reports'
-    dates lets the month list come from a one-column scan instead of a second
-    pass over the merged feed.
+    count; by default the merged feed's own days.  The months are found first,
+    so that older history is neither merged nor paired.  Passing the raw
+    reports' dates lets that be a one-column scan instead of a second pass over
+    the merged feed.
     """
-    paired = lookup_year_earlier(merged, ["asin"], "start_date",
-                                 {"ordered_revenue": "ordered_revenue_ly", "shipped_revenue": "shipped_revenue_ly"})
-    dated = paired.withColumns({"year": F.year("start_date"), "month": F.month("start_date")})
     days = (merged if report_days is None else report_days).filter(F.col("start_date").isNotNull())
     month_list = days.select(F.year("start_date").alias("year"), F.month("start_date").alias("month")).distinct()
+    # At most ``months`` rows.
     latest = flag_latest_periods(month_list, ["year", "month"], months).filter(
-        F.col("last_twelve_month") == 1).select("year", "month")
-    # At most ``months`` rows: bounded, so broadcast.
-    recent = dated.join(F.broadcast(latest), ["year", "month"], "left_semi")
+        F.col("last_twelve_month") == 1).select("year", "month").collect()
+    first_year, first_month = min(latest, default=(9999, 12))
+    needed = merged.filter(F.col("start_date") >= F.make_date(F.lit(first_year - 1), F.lit(first_month), F.lit(1)))
+    paired = lookup_year_earlier(needed, ["asin"], "start_date",
+                                 {"ordered_revenue": "ordered_revenue_ly", "shipped_revenue": "shipped_revenue_ly"})
+    dated = paired.withColumns({"year": F.year("start_date"), "month": F.month("start_date")})
+    recent = dated.filter((F.col("year") * 12 + F.col("month")).isin([year * 12 + month for year, month in latest]))
     return (brand_of(recent, hierarchy).groupBy("brand", "year", "month")
             .agg(*[F.sum(c).alias(c) for c in ["ordered_revenue", "shipped_revenue", "ordered_revenue_ly",
                                                "shipped_revenue_ly"]]))

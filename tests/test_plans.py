@@ -2,7 +2,7 @@
 
 import re
 
-from marketlens.plans import advertising, prices, retail
+from marketlens.plans import advertising, insights, prices, retail
 
 
 def plan_text(df) -> str:
@@ -47,3 +47,9 @@ def test_dedupe_and_daily_sum_share_one_shuffle(spark, sf001):
 def test_top_listings_compare_rows_without_shuffling_every_column(spark, sf001):
     text = plan_text(retail.top_listings_by_month(spark, sf001))
     assert "_others" in text and not re.search(r"HashAggregate\(keys=\[[^]]*brand#", text)
+
+
+def test_brand_report_drops_older_history_as_it_reads(spark, sf001):
+    text = plan_text(insights.brand_month_vs_last_year(spark, sf001))
+    scans = [line for line in text.split("\n") if "FileScan" in line and "_revenue#" in line]
+    assert len(scans) == 2 and all("GreaterThanOrEqual(start_date," in line for line in scans)

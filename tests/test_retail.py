@@ -3,7 +3,7 @@
 import pytest
 
 from marketlens.operators.joins import lookup_year_earlier
-from marketlens.plans import retail
+from marketlens.plans import insights, retail
 from tests.rows import d, export_frame
 
 
@@ -99,3 +99,16 @@ def test_inventory_never_multiplies_sales(spark, sf001):
     inv = retail.inventory_report(spark, sf001)
     days = retail.daily_ordered(load_table(spark, sf001, "ordered_report"))
     assert inv.count() == days.count() == inv.select("asin", "start_date").distinct().count()
+
+
+def test_brand_months_with_gaps_and_older_history(spark):
+    days = {"2016-03-31": 1.0, "2018-02-28": 2.0, "2018-03-01": 4.0, "2018-04-10": 8.0, "2018-05-31": 16.0,
+            "2020-02-29": 32.0, "2019-03-01": 64.0, "2019-02-28": 128.0, "2021-05-31": None, "2020-05-31": 256.0}
+    merged = spark.createDataFrame([("A", d(day), v, v) for day, v in days.items()] + [(None, d("2021-05-01"), 1.0, None)],
+                                   "asin string, start_date date, ordered_revenue double, shipped_revenue double")
+    brands = spark.createDataFrame([("A", "Brand")], "asin string, prodh4_description string")
+    found = insights.brand_month_vs_last_year_of(merged, brands, months=5).drop("shipped_revenue", "shipped_revenue_ly")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("Brand", 2019, 2, 128.0, 2.0), ("Brand", 2019, 3, 64.0, 4.0), ("Brand", 2020, 2, 32.0, None),
+        ("Brand", 2020, 5, 256.0, None), ("Brand", 2021, 5, None, 256.0), ("UNASSIGNED BRAND", 2021, 5, 1.0, None)]
+    assert insights.brand_month_vs_last_year_of(merged.limit(0), brands).count() == 0
