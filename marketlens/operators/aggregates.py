top_listings_by_month: tell report rows apart by built-in hashes

Symptom: comparing report rows by SHA-256 in top_listings_by_month spared shuffle, but took as much CPU as moving whole rows.
Evidence: every row was first written out as text, which took 351 s of JVM CPU a GB and raised the executors' memory from 930 to 1129 MB.
Fix: distinct_rows now moves two 64-bit xxhash64 values of the other columns, which are as long together and need no text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 211 -> 258 s, shuffle 0.86 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 104 -> 102 MB; at 6 GB of input CPU 547 -> 473 s, shuffle 5.08 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 180 -> 109 MB; with hot keys, at 1 GB of input CPU 248 -> 230 s, shuffle 0.89 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from marketlens.session import deal_out
 
 
-def row_digest(columns: Sequence[str]) -> Column:
-    """128 bits of the SHA-256 of a row's text, whole-number and date columns: equal only for equal values.
+def row_hashes(columns: Sequence[str]) -> dict[str, Column]:
+    """128 bits that tell rows apart: two 64-bit hashes of ``columns`` that begin with different values.
 
-    Each value follows its length, and NULL is a mark of its own, so no two rows give the same text.
+    Hashes pass over NULLs, so whether a column is NULL is hashed too.
     """
-    texts = [F.col(c).cast("string") for c in columns]
-    parts = [F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]
-    return F.unhex(F.left(F.sha2(F.concat(*parts), 256), F.lit(32)))
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return {f"_hash_{start}": F.xxhash64(F.lit(start), *values) for start in (1, 2)}
 
 
 def distinct_rows(df: DataFrame, keys: Sequence[str] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
@@ -30,14 +29,16 @@ def distinct_rows(df: DataFrame, keys: Sequence[str] | None = None, columns: Seq
     partitioning on a subset of the columns satisfies both.
 
     With ``columns``, each distinct row comes with only these and the keys.  Its
-    other columns still tell rows apart, but are shuffled as a digest.
+    other columns still tell rows apart, but are shuffled as :func:`row_hashes`.
     """
+    hashes = {}
     if columns is not None:
         kept = list(dict.fromkeys([*(keys or ()), *columns]))
-        df = df.select(*kept, row_digest([c for c in df.columns if c not in kept]).alias("_others"))
+        hashes = row_hashes([c for c in df.columns if c not in kept])
+        df = df.withColumns(hashes).select(*kept, *hashes)
     if keys:
         df = deal_out(df, *keys)
-    return df.dropDuplicates().drop("_others")
+    return df.dropDuplicates().drop(*hashes)
 
 
 def dedupe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
