brand_month_vs_last_year: merge feeds without moving whole report rows

Symptom: brand_month_vs_last_year still wrote 56 MB of shuffle after it was limited to the months it needs.
Evidence: 44 MB of it were whole rows of ordered_report, moved to drop exact repeats before the feeds are merged.
Fix: merge_ordered_shipped asks for the title, revenue and units only; hashes of the other columns keep differing rows apart.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 347 -> 324 s, shuffle 1.13 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 796 -> 585 s, shuffle 6.96 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.23 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 178 -> 107 MB; with hot keys, at 1 GB of input CPU 326 -> 335 s, shuffle 1.16 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -165,7 +165,7 @@ def shipped_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_ordered_shipped(ordered_raw: DataFrame, shipped_raw: DataFrame) -> DataFrame:
     """One row per listing-day found in either feed, with both feeds' sums."""
-    ordered = ordered_rows(ordered_raw).select(
+    ordered = ordered_rows(ordered_raw, ["product_title", "ordered_revenue", "ordered_units"]).select(
         *DAY_KEYS, "product_title", measure("ordered_revenue").alias("ordered_revenue"),
         measure("ordered_units").alias("ordered_units"))
     shipped = shipped_raw.filter(F.col("start_date").isNotNull()).select(

@@ -44,9 +44,10 @@ def test_dedupe_and_daily_sum_share_one_shuffle(spark, sf001):
     assert text.count("Exchange hashpartitioning") <= 2
 
 
-def test_top_listings_compare_rows_without_shuffling_every_column(spark, sf001):
-    text = plan_text(retail.top_listings_by_month(spark, sf001))
-    assert not re.search(r"HashAggregate\(keys=\[[^]]*brand#", text)
+def test_distinct_report_rows_are_found_without_shuffling_every_column(spark, sf001):
+    for df in (retail.top_listings_by_month(spark, sf001), retail.feed_merge(spark, sf001)):
+        text = plan_text(df)
+        assert not re.search(r"HashAggregate\(keys=\[[^]]*brand#", text)
 
 
 def test_brand_report_drops_older_history_as_it_reads(spark, sf001):

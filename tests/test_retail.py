@@ -47,7 +47,7 @@ def test_shipped_baseline_golden_and_duplicate_lines(spark):
     assert rows["BX00000003"].ean is None
 
 
-def test_top_listings_sum_rows_that_differ_in_any_column(spark):
+def test_sums_count_rows_that_differ_in_any_column(spark):
     day = {"asin": "BX00000001", "start_date": d("2018-06-23"), "end_date": d("2018-06-23"), "ordered_revenue": "€1.00"}
     rows = [day, day | {"brand": ""}, day | {"brand": "-"}, day | {"brand": "ab", "subcategory": "c"},
             day | {"brand": "a", "subcategory": "bc"}, day | {"subcategory": "-"}, day | {"ean": 1}, day | {"upc": "1"},
@@ -56,6 +56,9 @@ def test_top_listings_sum_rows_that_differ_in_any_column(spark):
     other = [day | {"asin": "BX00000002", "ordered_revenue": "UNKNOWN"}]
     top = retail.top_listings_of(export_frame(spark, "ordered_report", rows + rows + undated + other)).collect()
     assert [tuple(r) for r in top] == [(2018, 6, 1, "BX00000001", 9.0)]
+    merged = retail.merge_ordered_shipped(export_frame(spark, "ordered_report", rows + rows + undated + other),
+                                          export_frame(spark, "shipped_report", []))
+    assert sorted((r.asin, r.ordered_revenue) for r in merged.collect()) == [("BX00000001", 9.0), ("BX00000002", None)]
 
 
 def test_feed_merge_keeps_one_sided_days(spark):
